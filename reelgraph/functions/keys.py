@@ -9,7 +9,7 @@ from .numerals import trimmed
 
 #: A well-formed key: lower-case 'tt' and seven or eight ASCII digits, with
 #: nothing before or after.
-IMDB_KEY = r"^tt[0-9]{7,8}$"
+IMDB_KEY = r"^tt[0-9]{7,8}\z"
 
 
 def is_well_formed_key(c) -> Column:

@@ -18,11 +18,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain numeral shapes, matched against the trimmed text.
-NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_NUMERAL = r"^[+-]?[0-9]+(\.0+)?$"
-DECIMAL6_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]{1,6})?$"
+NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_NUMERAL = r"^[+-]?[0-9]+(\.0+)?\z"
+DECIMAL6_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]{1,6})?\z"
 # A numeral whose value is zero, so a leading '-' does not make it negative.
-ZERO_NUMERAL = r"^[+-]?0+(\.0+)?$"
+ZERO_NUMERAL = r"^[+-]?0+(\.0+)?\z"
 
 
 def trimmed(c) -> Column:

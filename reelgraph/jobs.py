@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators.matches import ACTOR, DIRECTOR, filmography
 from .operators.metadata import join_metadata
-from .plans import answers, leaderboards, partnerships
+from .plans import answers, leaderboards, partnerships, profiles, quality
 from .settings import apply_recommended
 from .sources.tables import Graph, read_graph, read_metadata
 
@@ -160,3 +160,89 @@ def actor_credits_with_metadata(spark, root):
                          joined.vote_average.cast("double").alias("vote_average"),
                          "revenue", "budget",
                          joined.popularity.cast("double").alias("popularity"))
+
+
+# Data quality -------------------------------------------------------------
+
+def duplicate_metadata_keys(spark, root):
+    _, meta = _load(spark, root)
+    return quality.duplicate_metadata_keys(meta)
+
+
+def films_missing_metadata(spark, root):
+    g, meta = _load(spark, root)
+    return quality.films_missing_metadata(g.movies, meta)
+
+
+def orphan_metadata(spark, root):
+    g, meta = _load(spark, root)
+    return quality.orphan_metadata(g.movies, meta)
+
+
+def dangling_credits(spark, root):
+    g, _ = _load(spark, root)
+    return quality.dangling_credits(g)
+
+
+def credit_label_mismatch(spark, root):
+    g, _ = _load(spark, root)
+    return quality.credit_label_mismatch(g)
+
+
+def duplicate_person_nodes(spark, root):
+    g, _ = _load(spark, root)
+    return quality.duplicate_person_nodes(g.persons)
+
+
+def repeated_credits(spark, root):
+    g, _ = _load(spark, root)
+    return quality.repeated_credits(g.credits)
+
+
+def metadata_column_profile(spark, root):
+    _, meta = _load(spark, root)
+    return quality.metadata_column_profile(meta)
+
+
+def malformed_imdb_keys(spark, root):
+    g, meta = _load(spark, root)
+    return quality.malformed_imdb_keys(g.movies, meta)
+
+
+# Profiles -----------------------------------------------------------------
+
+def person_credit_degree(spark, root):
+    g, _ = _load(spark, root)
+    return profiles.person_credit_degree(g)
+
+
+def self_directed_credits(spark, root):
+    g, _ = _load(spark, root)
+    return profiles.self_directed_credits(g)
+
+
+def director_favorite_actor(spark, root):
+    g, _ = _load(spark, root)
+    return profiles.director_favorite_actor(g)
+
+
+def cast_size_histogram(spark, root):
+    g, _ = _load(spark, root)
+    return profiles.cast_size_histogram(g)
+
+
+def film_summary(spark, root):
+    return profiles.film_summary(*_load(spark, root))
+
+
+def actor_summary_by_node(spark, root):
+    return profiles.actor_summary_by_node(*_load(spark, root))
+
+
+def actor_career_span(spark, root):
+    g, _ = _load(spark, root)
+    return profiles.actor_career_span(g)
+
+
+def yearly_film_stats(spark, root):
+    return profiles.yearly_film_stats(*_load(spark, root))
