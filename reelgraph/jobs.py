@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators.matches import ACTOR, DIRECTOR, filmography
 from .operators.metadata import join_metadata
-from .plans import answers, leaderboards, partnerships, profiles, quality
+from .plans import (answers, estimates, leaderboards, network, partnerships,
+                    profiles, quality)
 from .settings import apply_recommended
 from .sources.tables import Graph, read_graph, read_metadata
 
@@ -246,3 +247,73 @@ def actor_career_span(spark, root):
 
 def yearly_film_stats(spark, root):
     return profiles.yearly_film_stats(*_load(spark, root))
+
+
+# Co-actor network ---------------------------------------------------------
+
+def coactor_graph(spark, root):
+    g, _ = _load(spark, root)
+    return network.coactor_graph(g)
+
+
+def distinct_coactor_counts(spark, root):
+    g, _ = _load(spark, root)
+    return network.distinct_coactor_counts(g)
+
+
+def approx_distinct_coactors(spark, root):
+    g, _ = _load(spark, root)
+    return network.approx_distinct_coactors(g)
+
+
+def coactor_triangles(spark, root):
+    g, _ = _load(spark, root)
+    return network.coactor_triangles(g)
+
+
+def similar_actors(spark, root):
+    g, _ = _load(spark, root)
+    return network.similar_actors(g)
+
+
+def coactor_components(spark, root):
+    g, _ = _load(spark, root)
+    return network.coactor_components(g)
+
+
+def degrees_of_separation(spark, root, source_node=None):
+    g, _ = _load(spark, root)
+    if source_node is None:
+        source_node = network.first_actor_node(g)
+    return network.degrees_of_separation(g, source_node)
+
+
+def coactor_pagerank(spark, root):
+    g, _ = _load(spark, root)
+    return network.coactor_pagerank(g)
+
+
+def coactor_communities(spark, root):
+    g, _ = _load(spark, root)
+    return network.coactor_communities(g)
+
+
+# Estimates ----------------------------------------------------------------
+
+def approx_median_vote_by_director(spark, root):
+    return estimates.approx_median_vote_by_director(*_load(spark, root))
+
+
+def approx_revenue_quantiles_by_year(spark, root):
+    g, meta = _load(spark, root)
+    return estimates.approx_revenue_quantiles_by_year(g.movies, meta)
+
+
+def approx_heavy_actors(spark, root):
+    g, _ = _load(spark, root)
+    return estimates.approx_heavy_actors(g.credits)
+
+
+def revenue_budget_fit(spark, root):
+    _, meta = _load(spark, root)
+    return estimates.revenue_budget_fit(meta)
