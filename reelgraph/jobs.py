@@ -14,13 +14,16 @@ for actors is the ``Uncredited`` placeholder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators.matches import ACTOR, DIRECTOR, filmography
 from .operators.metadata import join_metadata
-from .plans import (answers, estimates, leaderboards, network, partnerships,
+from .plans import (answers, estimates, feed, leaderboards, network, partnerships,
                     profiles, quality)
-from .settings import apply_recommended
-from .sources.tables import Graph, read_graph, read_metadata
+from .settings import apply_recommended, work_dir
+from .sources.snapshots import read_latest, version_path, versions, write_version
+from .sources.tables import (METADATA_SCHEMA, Graph, read_feed, read_graph,
+                             read_metadata)
 
 
 def _load(spark: SparkSession, root: str) -> tuple[Graph, DataFrame]:
@@ -317,3 +320,73 @@ def approx_heavy_actors(spark, root):
 def revenue_budget_fit(spark, root):
     _, meta = _load(spark, root)
     return estimates.revenue_budget_fit(meta)
+
+
+# Metadata feed ------------------------------------------------------------
+
+def load_metadata_csv(spark, root, out_path=None):
+    """Type every raw feed record and write the result as a table."""
+    apply_recommended(spark)
+    out_path = out_path or work_dir(spark, "metadata_typed")
+    version = write_version(feed.type_records(read_feed(spark, root)), out_path)
+    return spark.read.parquet(version_path(out_path, version))
+
+
+def validate_metadata_feed(spark, root, out_path=None):
+    """Write the quarantine of failing records and return it."""
+    apply_recommended(spark)
+    out_path = out_path or work_dir(spark, "metadata_quarantine")
+    version = write_version(feed.quarantine(read_feed(spark, root)), out_path)
+    return spark.read.parquet(version_path(out_path, version))
+
+
+def apply_metadata_feed(spark, table_path, records, quarantine_path):
+    """Merge valid ``records`` into the table at ``table_path`` as a new version.
+
+    Invalid records are written to ``quarantine_path``.  Returns the new
+    version of the table.
+    """
+    write_version(feed.quarantine(records), quarantine_path)
+    current = read_latest(spark, table_path, METADATA_SCHEMA)
+    merged = feed.upsert(current, records)
+    version = write_version(merged, table_path)
+    return spark.read.schema(METADATA_SCHEMA).parquet(version_path(table_path, version))
+
+
+def upsert_metadata_feed(spark, root, table_path=None):
+    """Copy the metadata table to ``table_path`` and merge the whole feed in."""
+    apply_recommended(spark)
+    base = table_path or work_dir(spark, "metadata_table")
+    if not versions(spark, base):
+        write_version(read_metadata(spark, root), base)
+    return apply_metadata_feed(spark, base, read_feed(spark, root),
+                               f"{base}_quarantine")
+
+
+def metadata_change_history(spark, root, history_path=None):
+    """Append new versions of each film's metadata and return the history.
+
+    The stored table keeps every accepted version once, with its arrival
+    fields; validity intervals are derived when the history is read.
+    """
+    apply_recommended(spark)
+    history_path = history_path or work_dir(spark, "metadata_history")
+    candidates = feed.accepted_records(read_feed(spark, root)).select(
+        F.col("key").alias("imdb_id"), "changed_at", "received_at", "file_name",
+        "line_no", *feed.MEASURE_FIELDS)
+    ident = ["imdb_id", "changed_at", "received_at", "file_name", "line_no"]
+    if versions(spark, history_path):
+        stored = read_latest(spark, history_path)
+        fresh = candidates.dropDuplicates(ident).join(stored.select(*ident), ident,
+                                                      "left_anti")
+        table = stored.unionByName(fresh)
+    else:
+        table = candidates.dropDuplicates(ident)
+    version = write_version(table, history_path)
+    stored = spark.read.parquet(version_path(history_path, version))
+    return feed.history_from_versions(stored)
+
+
+def dedupe_feed_deliveries(spark, root):
+    apply_recommended(spark)
+    return feed.first_deliveries(read_feed(spark, root))
