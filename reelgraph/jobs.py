@@ -21,6 +21,7 @@ from .operators.metadata import join_metadata
 from .plans import (answers, estimates, feed, leaderboards, network, partnerships,
                     profiles, quality)
 from .settings import apply_recommended, work_dir
+from .sources import snapshot_load
 from .sources.snapshots import read_latest, version_path, versions, write_version
 from .sources.tables import (METADATA_SCHEMA, Graph, read_feed, read_graph,
                              read_metadata)
@@ -390,3 +391,12 @@ def metadata_change_history(spark, root, history_path=None):
 def dedupe_feed_deliveries(spark, root):
     apply_recommended(spark)
     return feed.first_deliveries(read_feed(spark, root))
+
+
+# Graph snapshot -----------------------------------------------------------
+
+def load_graph_snapshot(spark, root, target_root=None):
+    """Load the export under ``root`` into typed tables; return kept credits."""
+    apply_recommended(spark)
+    target_root = target_root or work_dir(spark, "graph_snapshot")
+    return snapshot_load.load_graph_snapshot(spark, root, target_root).credits

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ("persons", "movies", "credits", "movie_metadata", "metadata_feed")
+TABLES = ("persons", "movies", "credits", "movie_metadata", "metadata_feed",
+          "supplier", "customer", "orders", "lineitem")
 
 
 def duck(root: str, tables=TABLES) -> duckdb.DuckDBPyConnection:
