@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from .operators.matches import ACTOR, DIRECTOR, filmography
 from .operators.metadata import join_metadata
-from .plans import (answers, estimates, feed, leaderboards, network, partnerships,
-                    profiles, quality)
+from .plans import (answers, estimates, feed, leaderboards, model, network,
+                    partnerships, profiles, quality)
 from .settings import apply_recommended, work_dir
 from .sources import snapshot_load
 from .sources.snapshots import read_latest, version_path, versions, write_version
@@ -400,3 +400,9 @@ def load_graph_snapshot(spark, root, target_root=None):
     apply_recommended(spark)
     target_root = target_root or work_dir(spark, "graph_snapshot")
     return snapshot_load.load_graph_snapshot(spark, root, target_root).credits
+
+
+# Rating model -------------------------------------------------------------
+
+def vote_from_cast_model(spark, root):
+    return model.vote_from_cast_model(*_load(spark, root))
