@@ -3,7 +3,8 @@
 Each file has a header row with the metadata column names.  Overviews may
 contain commas, doubled quotes and line breaks inside quotes, so records
 are parsed with ``multiLine`` and '"' as the escape character; every field
-is read as text and typed afterwards by the strict numeral rules.  A
+is read as text, blanks kept (Spark's CSV writer trims them by default), and
+typed afterwards by the strict numeral rules.  A
 multi-line CSV file cannot be split, so each file is one task: drop many
 moderate files rather than one huge one, and convert them to a columnar
 table once (``load_metadata_csv``).
@@ -26,6 +27,8 @@ def read_metadata_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.option("header", True).option("multiLine", True)
            .option("escape", '"').option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False)
            .option("inferSchema", False).csv(path))
     cols = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c)
             for c in RAW_FIELDS]
@@ -36,4 +39,5 @@ def write_metadata_csv(records: DataFrame, path: str) -> None:
     """Write raw records as header CSV files readable by ``read_metadata_csv``."""
     (records.select(*RAW_FIELDS).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
