@@ -117,14 +117,16 @@ def _union_versions(spark, path):
 # Hourly counts with late-record side output ----------------------------------
 
 def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str,
-                  checkpoint_dir: str, until_done: bool = True):
+                  checkpoint_dir: str, until_done: bool = True,
+                  files_per_batch: int = 1):
     """Hourly change counts by event time, dropping records over a day late.
 
     The watermark of a record is the greatest change time among records
     received strictly earlier, minus 24 hours; a record whose change time is
     before it is late and goes to the late-records output instead.  Partial
     counts per (hour, key) are kept as state until the watermark passes the
-    hour's end; the hour's final counts are then emitted.
+    hour's end; the hour's final counts are then emitted.  A batch may hold
+    several deliveries: each gets the watermark from those received before it.
     """
     wm_dir, open_dir = f"{out_dir}/_max_event", f"{out_dir}/_open"
     late_dir, hourly_dir = f"{out_dir}/late", f"{out_dir}/hourly"
@@ -170,7 +172,7 @@ def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str,
         write_version(partial.where(~closes), open_dir, batch_id)
         write_version(s.createDataFrame([(running,)], "m timestamp"), wm_dir, batch_id)
 
-    writer = feed_stream(spark, source_dir).writeStream.foreachBatch(batch)
+    writer = feed_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(batch)
     return _run(writer, checkpoint_dir, until_done)
 
 
