@@ -45,21 +45,47 @@ def role_credits(g: Graph, role=ACTOR) -> DataFrame:
             .join(film_nodes(g), "movie_node"))
 
 
+def role_edges(g: Graph, role=ACTOR) -> DataFrame:
+    """(person_node, movie_node) of every credit of ``role``, one per row,
+    hash-partitioned by film.
+
+    Partitioning by film once lets the per-(film, person) aggregate, the
+    per-film joins and the film self-joins of the pair plans all reuse this
+    one exchange; Spark reuses it when two sides of a plan read it.
+    """
+    rel_type = role[1]
+    return (g.credits.where(F.col("rel_type") == rel_type)
+            .select("person_node", "movie_node").repartition("movie_node"))
+
+
 def collapsed_role_credits(g: Graph, role=ACTOR) -> DataFrame:
     """Credits of ``role`` collapsed to (movie_node, person_node, k).
 
     ``k`` is the number of credit rows between the two nodes.  Collapsing
     first keeps repeated credits from multiplying pair rows; pair weights
-    are rebuilt from ``k`` (see ``coactor_pair_weights``).  The aggregate is
-    partial on the map side, so the hub node does not reach one task whole.
+    are rebuilt from ``k`` (see ``coactor_pair_weights``).  Columns also
+    include person_id, name and imdb_id; only labelled persons and existing
+    films remain.
     """
-    label, rel_type = role
-    edges = (g.credits.where(F.col("rel_type") == rel_type)
-             .groupBy("movie_node", "person_node").agg(F.count(F.lit(1)).alias("k")))
+    label = role[0]
+    edges = (role_edges(g, role).groupBy("movie_node", "person_node")
+             .agg(F.count(F.lit(1)).alias("k")))
     return (edges.join(labelled_persons(g, label), "person_node")
             .join(film_nodes(g), "movie_node"))
 
 
+def person_film_counts(g: Graph, role=ACTOR) -> DataFrame:
+    """(movie_node, person_node, k) for ``role`` without the person join.
+
+    For plans that aggregate to the person first and attach names after.
+    Films must exist; labels are checked when persons are joined later.
+    """
+    edges = (role_edges(g, role).groupBy("movie_node", "person_node")
+             .agg(F.count(F.lit(1)).alias("k")))
+    films = g.movies.select(F.col("node_id").alias("movie_node"))
+    return edges.join(films, "movie_node")
+
+
 def filmography(g: Graph, role=ACTOR, id_name="actor_id") -> DataFrame:
     """Every match of one role: imdb_id, person id and name per credit row."""
     return role_credits(g, role).select(

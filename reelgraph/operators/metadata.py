@@ -45,3 +45,24 @@ def film_vote_stats(movies: DataFrame, meta: DataFrame, cap=None) -> DataFrame:
         F.sum(F.col("vote_average").cast(EXACT_SUM)).alias("m_vote_sum"))
     return (movies.select(F.col("node_id").alias("movie_node"), "imdb_id")
             .join(per_key, "imdb_id").drop("imdb_id"))
+
+
+def film_measures(movies: DataFrame, meta: DataFrame) -> DataFrame:
+    """Per film node: joined metadata row count and exact per-measure sums.
+
+    Columns: movie_node, m_rows, and for each measure x: n_x (non-null
+    count) and s_x (exact sum); plus n_profit / s_profit over rows where
+    both revenue and budget are known.  Sums and counts are distributive,
+    so any per-person total is a k-weighted sum of these per-film values.
+    """
+    m = metadata_measures(meta)
+    profit = F.col("revenue") - F.col("budget")
+    aggs = [F.count(F.lit(1)).alias("m_rows")]
+    for c in MEASURES:
+        aggs += [F.count(c).alias(f"n_{c}"),
+                 F.sum(F.col(c).cast(EXACT_SUM)).alias(f"s_{c}")]
+    aggs += [F.count(profit).alias("n_profit"),
+             F.sum(profit.cast(EXACT_SUM)).alias("s_profit")]
+    per_key = m.groupBy("imdb_id").agg(*aggs)
+    return (movies.select(F.col("node_id").alias("movie_node"), "imdb_id")
+            .join(per_key, "imdb_id").drop("imdb_id"))

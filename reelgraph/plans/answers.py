@@ -24,6 +24,7 @@ from ..functions.jsonout import json_object
 from ..functions.measures import exact_mean, profit
 from ..operators.matches import ACTOR, DIRECTOR, role_credits
 from ..operators.metadata import join_metadata
+from ..operators.totals import person_totals, total_mean
 from ..sources.tables import Graph
 from .sqlparts import ACTOR_CREDITS, BUSIEST_NAME, DIRECTOR_CREDITS
 
@@ -103,33 +104,22 @@ def actor_summary_by_name(g: Graph, meta: DataFrame) -> DataFrame:
 
     Names with credits but no joined metadata appear with null means and 0.
     """
-    creds = role_credits(g, ACTOR).where(F.col("name").isNotNull())
-    names = creds.select("name").distinct()
-    stats = join_metadata(creds, meta).groupBy("name").agg(
-        exact_mean("vote_average").alias("vote_average"),
-        exact_mean("revenue").alias("revenue"),
-        F.count(F.lit(1)).alias("count_movies"))
-    return (names.join(stats, "name", "left")
-            .select("name", "vote_average", "revenue",
-                    F.coalesce("count_movies", F.lit(0)).cast("bigint")
-                    .alias("count_movies")))
+    t = person_totals(g, meta, ACTOR, ["name"], keep_unjoined=True)
+    return t.where(F.col("name").isNotNull()).select(
+        "name", total_mean("vote_average").alias("vote_average"),
+        total_mean("revenue").alias("revenue"),
+        F.col("m_rows").cast("bigint").alias("count_movies"))
 
 
 def director_summary_by_name(g: Graph, meta: DataFrame) -> DataFrame:
     """Per non-null director name: every per-name director answer at once."""
-    creds = role_credits(g, DIRECTOR).where(F.col("name").isNotNull())
-    names = creds.select("name").distinct()
-    stats = join_metadata(creds, meta).groupBy("name").agg(
-        exact_mean("vote_average").alias("vote_average"),
-        exact_mean("revenue").alias("revenue"),
-        exact_mean("budget").alias("budget"),
-        exact_mean(profit()).alias("film_profit"),
-        F.count(F.lit(1)).alias("count_movies"))
-    return (names.join(stats, "name", "left")
-            .select("name", "vote_average", "revenue", "budget",
-                    profit("revenue", "budget").alias("profit"), "film_profit",
-                    F.coalesce("count_movies", F.lit(0)).cast("bigint")
-                    .alias("count_movies")))
+    t = person_totals(g, meta, DIRECTOR, ["name"], keep_unjoined=True)
+    return t.where(F.col("name").isNotNull()).select(
+        "name", total_mean("vote_average").alias("vote_average"),
+        total_mean("revenue").alias("revenue"), total_mean("budget").alias("budget"),
+        (total_mean("revenue") - total_mean("budget")).alias("profit"),
+        total_mean("profit").alias("film_profit"),
+        F.col("m_rows").cast("bigint").alias("count_movies"))
 
 
 def _named_sql(credits: str, select: str) -> str:

@@ -14,24 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.jsonout import json_ranked_array
-from ..functions.measures import exact_mean, profit, sum_double, sum_long
-from ..operators.matches import ACTOR, DIRECTOR, role_credits
-from ..operators.metadata import join_metadata
+from ..operators.matches import ACTOR, DIRECTOR
+from ..operators.totals import person_totals, total_mean, total_sum
 from ..operators.ranking import asc, desc, rank_all, top_k, top_k_per_group
 from ..sources.tables import Graph
 from .sqlparts import ACTOR_CREDITS, DIRECTOR_CREDITS
 
 
-def _grouped(g: Graph, meta: DataFrame, role, id_name: str) -> DataFrame:
-    joined = join_metadata(role_credits(g, role), meta)
-    return joined.groupBy(F.col("person_id").alias(id_name), "name")
-
-
 def actor_popularity(g: Graph, meta: DataFrame) -> DataFrame:
     """Every actor group: actor_id, name, popularity (sum), count_movies."""
-    return _grouped(g, meta, ACTOR, "actor_id").agg(
-        sum_double("popularity").alias("popularity"),
-        F.count(F.lit(1)).alias("count_movies"))
+    t = person_totals(g, meta, ACTOR, [F.col("person_id").alias("actor_id"), "name"])
+    return t.select("actor_id", "name", total_sum("popularity").alias("popularity"),
+                    F.col("m_rows").cast("bigint").alias("count_movies"))
 
 
 def popularity_order():
@@ -56,40 +50,41 @@ def actor_popularity_table(g: Graph, meta: DataFrame) -> DataFrame:
 
 
 def top_directors_by_popularity(g: Graph, meta: DataFrame, k: int = 10) -> DataFrame:
-    groups = _grouped(g, meta, DIRECTOR, "director_id").agg(
-        sum_double("popularity").alias("popularity"))
+    t = person_totals(g, meta, DIRECTOR,
+                      [F.col("person_id").alias("director_id"), "name"])
+    groups = t.select("director_id", "name",
+                      total_sum("popularity").alias("popularity"))
     return top_k(groups, [desc("popularity"), asc("director_id"), asc("name")], k)
 
 
 def top_actors_by_revenue(g: Graph, meta: DataFrame, k: int = 10) -> DataFrame:
-    groups = _grouped(g, meta, ACTOR, "actor_id").agg(
-        sum_long("revenue").alias("revenue"),
-        F.count(F.lit(1)).alias("count_movies"))
+    t = person_totals(g, meta, ACTOR, [F.col("person_id").alias("actor_id"), "name"])
+    groups = t.select("actor_id", "name",
+                      total_sum("revenue", "bigint").alias("revenue"),
+                      F.col("m_rows").cast("bigint").alias("count_movies"))
     return top_k(groups, [desc("revenue"), asc("actor_id"), asc("name")], k)
 
 
 def director_profit_leaderboard(g: Graph, meta: DataFrame, k: int = 10) -> DataFrame:
     """Directors by mean per-film profit over rows with both measures known."""
-    joined = join_metadata(role_credits(g, DIRECTOR), meta).where(
-        F.col("revenue").isNotNull() & F.col("budget").isNotNull())
-    groups = joined.groupBy(F.col("person_id").alias("director_id"), "name").agg(
-        exact_mean(profit()).alias("profit"),
-        F.count(F.lit(1)).alias("count_movies"))
+    t = person_totals(g, meta, DIRECTOR,
+                      [F.col("person_id").alias("director_id"), "name"])
+    groups = (t.where(F.col("n_profit") > 0)
+              .select("director_id", "name", total_mean("profit").alias("profit"),
+                      F.col("n_profit").cast("bigint").alias("count_movies")))
     return top_k(groups, [desc("profit"), desc("count_movies"),
                           asc("director_id"), asc("name")], k)
 
 
 def decade_top_actors(g: Graph, meta: DataFrame, k: int = 3) -> DataFrame:
     """Per release decade, the ``k`` actors with the largest summed popularity."""
-    creds = (role_credits(g, ACTOR)
-             .join(g.movies.select(F.col("node_id").alias("movie_node"),
-                                   "released"), "movie_node")
-             .where(F.col("released").isNotNull())
-             .withColumn("decade",
-                         (F.floor(F.year("released") / 10) * 10).cast("int")))
-    groups = (join_metadata(creds, meta)
-              .groupBy("decade", F.col("person_id").alias("actor_id"), "name")
-              .agg(sum_double("popularity").alias("popularity")))
+    decade = F.when(F.col("released").isNotNull(),
+                    (F.floor(F.year("released") / 10) * 10).cast("int")).alias("decade")
+    t = person_totals(g, meta, ACTOR, [F.col("person_id").alias("actor_id"), "name"],
+                      film_keys=[decade])
+    groups = (t.where(F.col("decade").isNotNull())
+              .select("decade", "actor_id", "name",
+                      total_sum("popularity").alias("popularity")))
     ranked = top_k_per_group(groups, ["decade"], popularity_order(), k)
     return ranked.select("decade", "rank", "actor_id", "name", "popularity")
 
