@@ -86,6 +86,39 @@ def person_film_counts(g: Graph, role=ACTOR) -> DataFrame:
     return edges.join(films, "movie_node")
 
 
+def person_groups(g: Graph, label: str) -> tuple[DataFrame, DataFrame]:
+    """Answers group people by (person_id, name), nulls being group values.
+
+    Returns (members, groups): members maps each labelled person node to its
+    group id ``gid`` (the smallest node id of the group); groups holds one
+    row per gid with its person_id and name.  Pair plans work on gids, which
+    are longs, and attach ids and names only to their (much smaller) result.
+    """
+    persons = labelled_persons(g, label)
+    groups = persons.groupBy("person_id", "name").agg(F.min("person_node").alias("gid"))
+    members = persons.join(
+        groups.withColumnRenamed("person_id", "_pid").withColumnRenamed("name", "_name"),
+        persons["person_id"].eqNullSafe(F.col("_pid"))
+        & persons["name"].eqNullSafe(F.col("_name"))).select("person_node", "gid")
+    return members, groups
+
+
+def group_film_counts(g: Graph, role=ACTOR) -> tuple[DataFrame, DataFrame]:
+    """(movie_node, gid, k): credit rows of each person group per film.
+
+    Collapsing a group's nodes into one is exact for every pair weight: the
+    k_a * k_b matches between different nodes and the k * (k - 1) matches of
+    a node with itself add up to K_G * K_H between groups and K * (K - 1)
+    within one.  Also returns the groups table (gid, person_id, name).
+    """
+    members, groups = person_groups(g, role[0])
+    films = g.movies.select(F.col("node_id").alias("movie_node"))
+    counts = (role_edges(g, role).join(members, "person_node")
+              .join(films, "movie_node")
+              .groupBy("movie_node", "gid").agg(F.count(F.lit(1)).alias("k")))
+    return counts, groups
+
+
 def filmography(g: Graph, role=ACTOR, id_name="actor_id") -> DataFrame:
     """Every match of one role: imdb_id, person id and name per credit row."""
     return role_credits(g, role).select(
@@ -104,58 +137,61 @@ def actor_director_matches(g: Graph) -> DataFrame:
     return a.join(d, "movie_node")
 
 
-def weighted_actor_director_pairs(g: Graph) -> DataFrame:
-    """Actor-director node pairs per film with their match multiplicity.
+def weighted_actor_director_pairs(g: Graph) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Actor group - director group pairs per film with their match count.
 
-    w = k_actor * k_director: every combination of the two nodes' credit
-    rows is a separate match.  Columns: movie_node, imdb_id, actor_node,
-    actor_id, name_actor, director_node, director_id, name_director, w.
+    w = K_actor * K_director: every combination of the two groups' credit
+    rows on the film is a separate match.  Returns (pairs, actor groups,
+    director groups); pairs has movie_node, actor_gid, director_gid, w.
     """
-    a = collapsed_role_credits(g, ACTOR).select(
-        "movie_node", "imdb_id", F.col("person_node").alias("actor_node"),
-        F.col("person_id").alias("actor_id"), F.col("name").alias("name_actor"),
-        F.col("k").alias("k_a"))
-    d = collapsed_role_credits(g, DIRECTOR).select(
-        "movie_node", F.col("person_node").alias("director_node"),
-        F.col("person_id").alias("director_id"),
-        F.col("name").alias("name_director"), F.col("k").alias("k_d"))
-    return (a.join(d, "movie_node")
-            .withColumn("w", F.col("k_a") * F.col("k_d"))
-            .drop("k_a", "k_d"))
+    a, actors = group_film_counts(g, ACTOR)
+    d, directors = group_film_counts(g, DIRECTOR)
+    pairs = (a.select("movie_node", F.col("gid").alias("actor_gid"), F.col("k").alias("k_a"))
+             .join(d.select("movie_node", F.col("gid").alias("director_gid"),
+                            F.col("k").alias("k_d")), "movie_node")
+             .withColumn("w", F.col("k_a") * F.col("k_d")).drop("k_a", "k_d"))
+    return pairs, actors, directors
 
 
-def coactor_pair_weights(g: Graph, film_side: DataFrame | None = None) -> DataFrame:
-    """Ordered actor node pairs per film with their match multiplicity.
+def coactor_pair_weights(g: Graph, film_side: DataFrame | None = None,
+                         unordered: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Actor group pairs per film with their match multiplicity.
 
     A match is an ordered pair of two *different* credit rows on one film
-    node.  For nodes a != b with k_a and k_b rows that gives k_a * k_b
-    matches; a node credited k times pairs with itself k * (k - 1) times.
-    Pairs of weight 0 are dropped.
+    node.  For groups G != H with K_G and K_H rows that gives K_G * K_H
+    matches; a group pairs with itself K * (K - 1) times.  Pairs of weight 0
+    are dropped.  With ``unordered`` only gid1 <= gid2 is produced (each
+    unordered pair once); the measures of (G, H) and (H, G) are equal.
 
-    ``film_side`` optionally replaces the first side's film columns: a
-    DataFrame keyed by movie_node with per-film measures, joined *before*
-    pairing on one side only, so duplicate metadata rows are not squared and
-    films without measures never expand into pairs.
+    ``film_side`` optionally adds per-film measure columns, joined on the
+    first side only and before pairing, so duplicate metadata rows are not
+    squared and films without measures never expand into pairs.
 
-    Columns: movie_node, imdb_id, actor1_node, actor1_id, name_actor1,
-    actor2_node, actor2_id, name_actor2, w, plus film_side's columns.
+    Returns (pairs, groups): pairs has movie_node, gid1, gid2, w and
+    film_side's columns; groups maps gid to person_id and name.
     """
-    credits = collapsed_role_credits(g, ACTOR)
-    left = credits.select(
-        "movie_node", "imdb_id", F.col("person_node").alias("actor1_node"),
-        F.col("person_id").alias("actor1_id"), F.col("name").alias("name_actor1"),
-        F.col("k").alias("k1"))
+    counts, groups = group_film_counts(g, ACTOR)
+    left = counts.select("movie_node", F.col("gid").alias("gid1"), F.col("k").alias("k1"))
     if film_side is not None:
         left = left.join(film_side, "movie_node")
-    right = credits.select(
-        "movie_node", F.col("person_node").alias("actor2_node"),
-        F.col("person_id").alias("actor2_id"), F.col("name").alias("name_actor2"),
-        F.col("k").alias("k2"))
-    same = F.col("actor1_node") == F.col("actor2_node")
+    right = counts.select("movie_node", F.col("gid").alias("gid2"), F.col("k").alias("k2"))
+    pairs = left.join(right, "movie_node")
+    if unordered:
+        pairs = pairs.where(F.col("gid1") <= F.col("gid2"))
+    same = F.col("gid1") == F.col("gid2")
     w = F.when(same, F.col("k1") * (F.col("k1") - 1)).otherwise(
         F.col("k1") * F.col("k2"))
-    return (left.join(right, "movie_node").withColumn("w", w)
-            .where(F.col("w") > 0).drop("k1", "k2"))
+    return pairs.withColumn("w", w).where(F.col("w") > 0).drop("k1", "k2"), groups
+
+
+def named_pairs(pairs: DataFrame, groups: DataFrame, sides) -> DataFrame:
+    """Attach (id, name) of each side's group: sides is [(gid_col, id, name)]."""
+    out = pairs
+    for gid_col, id_name, name_name in sides:
+        out = out.join(groups.select(F.col("gid").alias(gid_col),
+                                     F.col("person_id").alias(id_name),
+                                     F.col("name").alias(name_name)), gid_col)
+    return out
 
 
 def expand_weights(pairs: DataFrame, weight: str = "w") -> DataFrame:
@@ -166,7 +202,12 @@ def expand_weights(pairs: DataFrame, weight: str = "w") -> DataFrame:
 
 def coactor_matches(g: Graph) -> DataFrame:
     """Every co-actor match as its own row, both orders, per the bag rule."""
-    return expand_weights(coactor_pair_weights(g)).select(
+    pairs, groups = coactor_pair_weights(g)
+    films = film_nodes(g)
+    named = named_pairs(pairs.join(films, "movie_node"), groups,
+                        [("gid1", "actor1_id", "name_actor1"),
+                         ("gid2", "actor2_id", "name_actor2")])
+    return expand_weights(named).select(
         "imdb_id", "name_actor1", "actor1_id", "actor2_id", "name_actor2")
 
 
