@@ -1,9 +1,15 @@
 """Aggregate expressions with reproducible results.
 
 Floating-point sums depend on the order in which partitions are merged, so
-two runs of the same plan could rank tied groups differently.  Sums here are
-taken over exact decimals and converted to DOUBLE once at the end: a mean is
-``sum(x) / count(x)`` with an exact sum, which is independent of partitioning.
+two runs of the same plan could rank tied groups differently.  Sums here
+are exact: each measure is summed as a fixed-point BIGINT (ratings and
+popularity, DECIMAL(18,6), in millionths; money in whole units) and
+converted to DOUBLE once at the end.  A mean is ``sum(x) / count(x)`` with an
+exact sum, independent of partitioning.
+
+Fixed-point BIGINT sums also keep Spark's hash aggregation on its fast path:
+a DECIMAL(38, s) sum buffer is not fixed-width and forces a sort-based
+aggregate.  Under ANSI mode an overflowing sum raises instead of wrapping.
 """
 
 from __future__ import annotations
@@ -12,8 +18,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-#: Wide enough that sums of BIGINT or DECIMAL(18,6) measures over any
-#: realistic number of rows neither overflow nor round.
+#: Decimal places kept by the fixed-point sums of each measure; others are
+#: whole numbers.
+SCALES = {"vote_average": 6, "popularity": 6}
+
+#: Wide exact type for the few sums that are not on a hot path.
 EXACT_SUM = DecimalType(38, 6)
 
 
@@ -21,14 +30,32 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_sum(c) -> Column:
-    """Exact sum of a numeric column (null when every value is null)."""
-    return F.sum(_col(c).cast(EXACT_SUM))
+def scale_of(c, scale: int | None = None) -> int:
+    if scale is not None:
+        return scale
+    return SCALES.get(c, 0) if isinstance(c, str) else 0
+
+
+def fixed(c, scale: int | None = None) -> Column:
+    """The value as a fixed-point BIGINT with ``scale`` decimal places."""
+    s = scale_of(c, scale)
+    v = _col(c)
+    return (v * F.lit(10 ** s)).cast("bigint") if s else v.cast("bigint")
+
+
+def exact_sum(c, scale: int | None = None) -> Column:
+    """Exact fixed-point sum (BIGINT); null when every value is null."""
+    return F.sum(fixed(c, scale))
 
 
-def sum_double(c) -> Column:
+def unscale(total: Column, scale: int) -> Column:
+    """A fixed-point BIGINT total as DOUBLE."""
+    return total.cast("double") / F.lit(float(10 ** scale)) if scale else total.cast("double")
+
+
+def sum_double(c, scale: int | None = None) -> Column:
     """Exact sum, returned as DOUBLE."""
-    return exact_sum(c).cast("double")
+    return unscale(exact_sum(c, scale), scale_of(c, scale))
 
 
 def sum_long(c) -> Column:
@@ -36,14 +63,9 @@ def sum_long(c) -> Column:
     return F.sum(_col(c).cast("bigint"))
 
 
-def exact_mean(c) -> Column:
+def exact_mean(c, scale: int | None = None) -> Column:
     """Mean of the non-null values, as DOUBLE; null when there are none."""
-    return F.try_divide(exact_sum(c).cast("double"), F.count(_col(c)))
-
-
-def weighted_sum(value, weight) -> Column:
-    """Exact sum of value * weight, as an exact decimal."""
-    return F.sum(_col(value).cast(EXACT_SUM) * _col(weight).cast(EXACT_SUM))
+    return F.try_divide(sum_double(c, scale), F.count(_col(c)))
 
 
 def profit(revenue="revenue", budget="budget") -> Column:

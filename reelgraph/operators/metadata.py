@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.measures import EXACT_SUM
+from ..functions.measures import fixed
 
 MEASURES = ("vote_average", "revenue", "budget", "popularity")
 
@@ -29,7 +29,7 @@ def film_vote_stats(movies: DataFrame, meta: DataFrame, cap=None) -> DataFrame:
     """Per film node: joined metadata rows and their rating sum.
 
     Columns: movie_node, m_rows (metadata rows joined), m_votes (rows with a
-    rating), m_vote_sum (exact sum of ratings).  With ``cap`` only rows rated
+    rating), m_vote_sum (exact sum of ratings, in millionths).  With ``cap`` only rows rated
     strictly below it count, and rows without a rating are dropped, so a
     film whose rows all fail the cap disappears.
 
@@ -42,7 +42,7 @@ def film_vote_stats(movies: DataFrame, meta: DataFrame, cap=None) -> DataFrame:
     per_key = m.groupBy("imdb_id").agg(
         F.count(F.lit(1)).alias("m_rows"),
         F.count("vote_average").alias("m_votes"),
-        F.sum(F.col("vote_average").cast(EXACT_SUM)).alias("m_vote_sum"))
+        F.sum(fixed("vote_average")).alias("m_vote_sum"))
     return (movies.select(F.col("node_id").alias("movie_node"), "imdb_id")
             .join(per_key, "imdb_id").drop("imdb_id"))
 
@@ -51,7 +51,7 @@ def film_measures(movies: DataFrame, meta: DataFrame) -> DataFrame:
     """Per film node: joined metadata row count and exact per-measure sums.
 
     Columns: movie_node, m_rows, and for each measure x: n_x (non-null
-    count) and s_x (exact sum); plus n_profit / s_profit over rows where
+    count) and s_x (exact fixed-point sum, see ``functions.measures``); plus n_profit / s_profit over rows where
     both revenue and budget are known.  Sums and counts are distributive,
     so any per-person total is a k-weighted sum of these per-film values.
     """
@@ -59,10 +59,9 @@ def film_measures(movies: DataFrame, meta: DataFrame) -> DataFrame:
     profit = F.col("revenue") - F.col("budget")
     aggs = [F.count(F.lit(1)).alias("m_rows")]
     for c in MEASURES:
-        aggs += [F.count(c).alias(f"n_{c}"),
-                 F.sum(F.col(c).cast(EXACT_SUM)).alias(f"s_{c}")]
+        aggs += [F.count(c).alias(f"n_{c}"), F.sum(fixed(c)).alias(f"s_{c}")]
     aggs += [F.count(profit).alias("n_profit"),
-             F.sum(profit.cast(EXACT_SUM)).alias("s_profit")]
+             F.sum(fixed(profit, 0)).alias("s_profit")]
     per_key = m.groupBy("imdb_id").agg(*aggs)
     return (movies.select(F.col("node_id").alias("movie_node"), "imdb_id")
             .join(per_key, "imdb_id").drop("imdb_id"))

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.measures import EXACT_SUM
+from ..functions.measures import scale_of, unscale
 from ..sources.tables import Graph
 from .matches import labelled_persons, person_film_counts
 from .metadata import MEASURES, film_measures
@@ -53,10 +53,9 @@ def person_totals(g: Graph, meta: DataFrame, role, group: Sequence,
         key_names = []
     how = "left" if keep_unjoined else "inner"
     joined = counts.join(films, "movie_node", how)
-    k = F.col("k").cast(EXACT_SUM)
     per_node = joined.groupBy("person_node", *key_names).agg(
         *[F.sum(F.coalesce(F.col(c), F.lit(0)) * F.col("k")).alias(c)
-          if not c.startswith("s_") else F.sum(F.col(c) * k).alias(c)
+          if not c.startswith("s_") else F.sum(F.col(c) * F.col("k")).alias(c)
           for c in TOTALS])
     persons = labelled_persons(g, label).withColumnRenamed("person_node", "node_id")
     named = per_node.withColumnRenamed("person_node", "node_id").join(persons, "node_id")
@@ -66,9 +65,13 @@ def person_totals(g: Graph, meta: DataFrame, role, group: Sequence,
 
 def total_sum(measure: str, as_type: str = "double"):
     """Sum of a measure over joined rows; null when no row has it."""
-    return F.when(F.col(f"n_{measure}") > 0, F.col(f"s_{measure}")).cast(as_type)
+    value = unscale(F.col(f"s_{measure}"), scale_of(measure))
+    if as_type == "bigint" and not scale_of(measure):
+        value = F.col(f"s_{measure}")
+    return F.when(F.col(f"n_{measure}") > 0, value).cast(as_type)
 
 
 def total_mean(measure: str):
     """Mean of a measure over joined rows that have it; null when none do."""
-    return F.try_divide(F.col(f"s_{measure}").cast("double"), F.col(f"n_{measure}"))
+    return F.try_divide(unscale(F.col(f"s_{measure}"), scale_of(measure)),
+                        F.col(f"n_{measure}"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.measures import exact_mean, sum_double, sum_long
+from ..functions.measures import exact_mean, fixed, unscale
 from ..operators.matches import (ACTOR, DIRECTOR, collapsed_role_credits,
                                  film_nodes, labelled_persons, role_credits)
 from ..operators.metadata import metadata_measures
@@ -128,15 +128,13 @@ def actor_summary_by_node(g: Graph, meta: DataFrame) -> DataFrame:
     stats = joined.groupBy("person_node").agg(
         F.sum(k).alias("count_movies"),
         F.count_distinct("movie_node").alias("distinct_films"),
-        F.try_divide(F.sum(F.col("vote_average").cast("decimal(38,6)") * k)
-                     .cast("double"),
+        F.try_divide(unscale(F.sum(fixed("vote_average") * k), 6),
                      F.sum(F.when(F.col("vote_average").isNotNull(), k)))
         .alias("vote_average"),
-        F.try_divide(F.sum(F.col("revenue").cast("decimal(38,6)") * k).cast("double"),
+        F.try_divide(unscale(F.sum(fixed("revenue") * k), 0),
                      F.sum(F.when(F.col("revenue").isNotNull(), k)))
         .alias("revenue"),
-        F.sum(F.col("popularity").cast("decimal(38,6)") * k).cast("double")
-        .alias("popularity"))
+        unscale(F.sum(fixed("popularity") * k), 6).alias("popularity"))
     nodes = collapsed.select("person_node", "name").distinct()
     return (nodes.join(stats, "person_node", "left")
             .select(F.col("person_node").alias("node_id"), "name",
@@ -173,7 +171,7 @@ def yearly_film_stats(g: Graph, meta: DataFrame) -> DataFrame:
         "imdb_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count("vote_average").alias("_votes"),
-        F.sum(F.col("vote_average").cast("decimal(38,6)")).alias("_vote_sum"),
+        F.sum(fixed("vote_average")).alias("_vote_sum"),
         F.count("revenue").alias("_revenues"),
         F.sum("revenue").alias("_revenue"))
     per_film = (films.join(casts, "movie_node", "left")
@@ -182,7 +180,7 @@ def yearly_film_stats(g: Graph, meta: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("films"),
         F.coalesce(F.sum("_credits"), F.lit(0)).cast("bigint").alias("actor_credits"),
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("joined"),
-        F.try_divide(F.sum("_vote_sum").cast("double"), F.sum("_votes"))
+        F.try_divide(unscale(F.sum("_vote_sum"), 6), F.sum("_votes"))
         .alias("vote_average"),
         F.sum("_revenue").cast("bigint").alias("revenue"))
 
