@@ -16,9 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators.matches import ACTOR, DIRECTOR, filmography
-from .operators.metadata import join_metadata
-from .plans import (answers, estimates, feed, leaderboards, model, network,
+from .operators.matches import ACTOR, DIRECTOR
+from .plans import (answers, estimates, feed, leaderboards, matches, model, network,
                     partnerships, profiles, quality)
 from .settings import apply_recommended, work_dir
 from .sources import snapshot_load
@@ -140,12 +139,12 @@ def best_rated_coactors(spark, root):
 
 def actor_filmography(spark, root):
     g, _ = _load(spark, root)
-    return filmography(g, ACTOR, "actor_id")
+    return matches.actor_filmography(g)
 
 
 def director_filmography(spark, root):
     g, _ = _load(spark, root)
-    return filmography(g, DIRECTOR, "director_id")
+    return matches.director_filmography(g)
 
 
 def actor_director_pairs(spark, root):
@@ -159,12 +158,7 @@ def coactor_pairs(spark, root):
 
 
 def actor_credits_with_metadata(spark, root):
-    g, meta = _load(spark, root)
-    joined = join_metadata(filmography(g, ACTOR, "actor_id"), meta)
-    return joined.select("imdb_id", "actor_id", "name",
-                         joined.vote_average.cast("double").alias("vote_average"),
-                         "revenue", "budget",
-                         joined.popularity.cast("double").alias("popularity"))
+    return matches.actor_credits_with_metadata(*_load(spark, root))
 
 
 # Data quality -------------------------------------------------------------

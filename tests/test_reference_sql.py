@@ -6,8 +6,8 @@ import os
 import pytest
 
 from reelgraph import jobs
-from reelgraph.plans import (answers, estimates, feed, leaderboards, network,
-                             partnerships, profiles, quality)
+from reelgraph.plans import (answers, estimates, feed, leaderboards, matches,
+                             network, partnerships, profiles, quality)
 from reelgraph.sources import snapshot_load
 
 from .compare import assert_same_bag, duck, rows_of_spark, rows_of_sql
@@ -35,6 +35,10 @@ CASES = {
     "actor_popularity_table": (jobs.actor_popularity_table,
                                leaderboards.ACTOR_POPULARITY_TABLE_SQL),
     "decade_top_actors": (jobs.decade_top_actors, leaderboards.DECADE_TOP_ACTORS_SQL),
+    "actor_filmography": (jobs.actor_filmography, matches.ACTOR_FILMOGRAPHY_SQL),
+    "director_filmography": (jobs.director_filmography, matches.DIRECTOR_FILMOGRAPHY_SQL),
+    "actor_credits_with_metadata": (jobs.actor_credits_with_metadata,
+                                    matches.ACTOR_CREDITS_WITH_METADATA_SQL),
     "actor_director_pairs": (jobs.actor_director_pairs,
                              partnerships.ACTOR_DIRECTOR_PAIRS_SQL),
     "coactor_pairs": (jobs.coactor_pairs, partnerships.COACTOR_PAIRS_SQL),
