@@ -1,5 +1,7 @@
 """Answers on the hand-built graph, worked out by hand from the definitions."""
 
+import os
+
 import pytest
 
 from reelgraph.operators.matches import ACTOR, DIRECTOR, filmography
@@ -125,3 +127,18 @@ def test_json_renderings_keep_nulls(gm):
     arr = json.loads(one(leaderboards.top_actors_json(g, meta))[0])
     assert [o["actor_id"] for o in arr] == [2, 1, 3, 5, 6]
     assert arr[4] == {"actor_id": 6, "name": 'Eva "E"', "popularity": None}
+
+
+def test_json_lines_round_trip_keeps_nulls(gm, spark, tmp_path):
+    import json
+    from reelgraph.sources.sinks import read_json, write_json
+    g, meta = gm
+    table = partnerships.actor_director_revenue_table(g, meta)
+    out = str(tmp_path / "answer")
+    write_json(table, out)
+    lines = [json.loads(line) for f in sorted(os.listdir(out)) if f.endswith(".json")
+             for line in open(os.path.join(out, f), encoding="utf-8")]
+    assert all(set(obj) == set(table.columns) for obj in lines)
+    back = read_json(spark, out, table.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(
+        map(tuple, table.collect()), key=str)
