@@ -21,7 +21,7 @@ from .plans import (answers, estimates, feed, leaderboards, matches, model, netw
                     partnerships, profiles, quality)
 from .settings import apply_recommended, work_dir
 from .sources import snapshot_load
-from .sources.snapshots import read_latest, version_path, versions, write_version
+from .sources.snapshots import read_latest, read_version, versions, write_version
 from .sources.tables import (METADATA_SCHEMA, Graph, read_feed, read_graph,
                              read_metadata)
 
@@ -324,7 +324,7 @@ def load_metadata_csv(spark, root, out_path=None):
     apply_recommended(spark)
     out_path = out_path or work_dir(spark, "metadata_typed")
     version = write_version(feed.type_records(read_feed(spark, root)), out_path)
-    return spark.read.parquet(version_path(out_path, version))
+    return read_version(spark, out_path, version)
 
 
 def validate_metadata_feed(spark, root, out_path=None):
@@ -332,7 +332,7 @@ def validate_metadata_feed(spark, root, out_path=None):
     apply_recommended(spark)
     out_path = out_path or work_dir(spark, "metadata_quarantine")
     version = write_version(feed.quarantine(read_feed(spark, root)), out_path)
-    return spark.read.parquet(version_path(out_path, version))
+    return read_version(spark, out_path, version)
 
 
 def apply_metadata_feed(spark, table_path, records, quarantine_path):
@@ -345,7 +345,7 @@ def apply_metadata_feed(spark, table_path, records, quarantine_path):
     current = read_latest(spark, table_path, METADATA_SCHEMA)
     merged = feed.upsert(current, records)
     version = write_version(merged, table_path)
-    return spark.read.schema(METADATA_SCHEMA).parquet(version_path(table_path, version))
+    return read_version(spark, table_path, version, METADATA_SCHEMA)
 
 
 def upsert_metadata_feed(spark, root, table_path=None):
@@ -378,7 +378,7 @@ def metadata_change_history(spark, root, history_path=None):
     else:
         table = candidates.dropDuplicates(ident)
     version = write_version(table, history_path)
-    stored = spark.read.parquet(version_path(history_path, version))
+    stored = read_version(spark, history_path, version)
     return feed.history_from_versions(stored)
 
 

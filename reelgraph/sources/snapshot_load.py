@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .snapshots import version_path, write_version
+from .snapshots import read_version, write_version
 from .tables import CREDITS_SCHEMA, MOVIES_SCHEMA, PERSONS_SCHEMA, Graph, read_graph
 
 
@@ -47,7 +47,7 @@ def load_graph_snapshot(spark: SparkSession, source_root: str,
                              ("credits", kept, CREDITS_SCHEMA)):
         path = f"{target_root.rstrip('/')}/{name}"
         v = write_version(df, path)
-        out[name] = spark.read.schema(schema).parquet(version_path(path, v))
+        out[name] = read_version(spark, path, v, schema)
     write_version(quarantined, f"{target_root.rstrip('/')}/credits_quarantine")
     return Graph(out["persons"], out["movies"], out["credits"])
 

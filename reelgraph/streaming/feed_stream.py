@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from ..functions.numerals import trimmed
 from ..plans import feed as feedplan
 from ..plans import leaderboards
-from ..sources.snapshots import read_latest, version_path, versions, write_version
+from ..sources.snapshots import (complete_path, read_latest, read_version, versions,
+                                 write_version)
 from ..sources.tables import FEED_SCHEMA, METADATA_SCHEMA, Graph
 
 LATE_AFTER = dt.timedelta(hours=24)
@@ -54,8 +55,7 @@ def _previous(spark, path: str, batch_id: int, schema=None):
     have = [v for v in versions(spark, path) if v < batch_id]
     if not have:
         return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(path, have[-1]))
+    return read_version(spark, path, have[-1], schema)
 
 
 # Record de-duplication ----------------------------------------------------
@@ -111,7 +111,7 @@ def _union_versions(spark, path):
     have = versions(spark, path)
     if not have:
         return None
-    return spark.read.parquet(*[version_path(path, v) for v in have])
+    return spark.read.parquet(*[complete_path(spark, path, v) for v in have])
 
 
 # Hourly counts with late-record side output ----------------------------------
@@ -190,7 +190,7 @@ def read_hourly_counts(spark: SparkSession, out_dir: str,
         have = versions(spark, f"{out_dir}/_open")
         if have:
             open_now = _window_counts(
-                spark.read.parquet(version_path(f"{out_dir}/_open", have[-1])))
+                read_version(spark, f"{out_dir}/_open", have[-1]))
             emitted = open_now if emitted is None else emitted.unionByName(open_now)
     return emitted
 
@@ -227,8 +227,7 @@ def upsert_stream(spark: SparkSession, source_dir: str, base_table: DataFrame,
         table = feedplan.merge_winners(base_table, winners)
         write_version(table, f"{out_dir}/table", batch_id)
         if graph is not None:
-            merged = s.read.schema(METADATA_SCHEMA).parquet(
-                version_path(f"{out_dir}/table", batch_id))
+            merged = read_version(s, f"{out_dir}/table", batch_id, METADATA_SCHEMA)
             write_version(leaderboards.top_actors_by_popularity(graph, merged),
                           f"{out_dir}/leaderboard", batch_id)
 

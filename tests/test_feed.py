@@ -121,3 +121,21 @@ def test_dedupe_keeps_the_first_delivery(spark):
     f = _feed(spark, rows).withColumn("line_no", F.lit(1).cast("bigint"))
     got = feed.first_deliveries(f).collect()
     assert len(got) == 1 and got[0]["budget"] == "1"
+
+
+def test_versioned_writes_never_delete(spark, tmp_path):
+    from reelgraph.sources.snapshots import read_latest, versions, write_version
+    table = str(tmp_path / "t")
+    one = spark.createDataFrame([(1,)], "x int")
+    two = spark.createDataFrame([(2,)], "x int")
+    assert write_version(one, table) == 0
+    assert write_version(two, table) == 1
+    # A replayed write of a complete version keeps what is there.
+    assert write_version(one, table, 1) == 1
+    assert [r.x for r in read_latest(spark, table).collect()] == [2]
+    # An interrupted attempt (no _SUCCESS marker) is kept and written beside.
+    os.makedirs(os.path.join(table, "version=2"))
+    assert versions(spark, table) == [0, 1]
+    assert write_version(one, table, 2) == 2
+    assert [r.x for r in read_latest(spark, table).collect()] == [1]
+    assert os.path.isdir(os.path.join(table, "version=2"))
