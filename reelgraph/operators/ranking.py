@@ -2,8 +2,8 @@
 
 Ties are broken on the grouping keys, so every ranking is a total order and
 one plan gives one answer.  ``top_k`` and ``nth_ranked`` become Spark's
-``TakeOrderedAndProject`` (a per-partition top-k merged on the driver side of
-the final stage, never a full sort).  ``rank_all`` numbers every row of a
+``TakeOrderedAndProject`` (a top-k kept per partition, then merged from at
+most k rows per partition; never a full sort).  ``rank_all`` numbers every row of a
 large table without moving it into one partition.
 """
 
