@@ -9,11 +9,10 @@ credits) and coalesces small shuffle partitions.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the plans are tuned for.  ``apply_recommended`` sets only those the
 #: caller has not set, so a cluster's own values win.
@@ -62,9 +61,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/reelgraph/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The name of a new folder under the shared checkpoint root for one run.
+
+    The folder itself is made by whatever Spark job writes to it, so the root
+    may be in any store that Spark reaches.
+    """
+    return f"{checkpoint_root(spark)}/reelgraph/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet in a new shared work folder and read again.
+
+    Cuts the lineage: what follows reads the files, also after the loss of an
+    executor, and the optimizer knows their size.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
