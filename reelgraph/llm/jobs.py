@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..settings import apply_recommended, work_dir
-from . import mixing, packing, pii, simhash, warc
+from . import (extraction, languages, mixing, neighbours, packing, pii, quality, simhash, urls,
+               warc)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,3 +67,30 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     return mixing.document_shares(_table(spark, root, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's statistics and whether it is fit for training."""
+    return quality.judge(_table(spark, root, "documents")).select(
+        "doc_id", *quality.COUNTS, "base_failed", "distance", "kept")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return urls.judge(_table(spark, root, "pages"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract(_table(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's near-duplicates and whether it stands for its group."""
+    return neighbours.near_duplicates(_table(spark, root, "embeddings"))
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every page, by its text, markup, address and host."""
+    return languages.identify(_table(spark, root, "pages"), _table(spark, root, "documents"))
