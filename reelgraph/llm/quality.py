@@ -207,9 +207,10 @@ def _moments(rows: DataFrame) -> DataFrame:
         .alias("products"))
 
 
-def robust_models(points: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+def robust_models(points: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """The concentrated centre and inverse covariance of each group of
-    ``points(group, x)``; steps end when no determinant shrinks any more."""
+    ``points(group, x)``; steps end when no determinant shrinks by more than the
+    share ``tolerance``, which is well above what approximate quantiles sway."""
     d = len(AXES)
     spread = points.groupBy("group").agg(F.array(*[
         F.percentile_approx(F.abs(F.col("x")[i]), F.lit(0.5)) * 1.4826 for i in range(d)])
