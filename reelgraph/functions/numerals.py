@@ -26,9 +26,8 @@ ZERO_NUMERAL = r"^[+-]?0+(\.0+)?\z"
 
 
 def trimmed(c) -> Column:
-    """Text trimmed of blanks (spaces, tabs and line breaks) at both ends."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Text trimmed of blanks at both ends."""
+    return F.trim(c)
 
 
 def is_blank(c) -> Column:

@@ -21,6 +21,7 @@ from .plans import (answers, estimates, feed, leaderboards, matches, model, netw
                     partnerships, profiles, quality)
 from .settings import apply_recommended, work_dir
 from .sources import snapshot_load
+from .sources.feed_csv import read_metadata_csv
 from .sources.snapshots import read_latest, read_version, versions, write_version
 from .sources.tables import (METADATA_SCHEMA, Graph, read_feed, read_graph,
                              read_metadata)
@@ -68,6 +69,26 @@ def director_avg_film_profit(spark, root, director_name=None):
                                             _name(g, DIRECTOR, director_name))
 
 
+def actor_avg_revenue_json(spark, root, actor_name=None):
+    g, meta = _load(spark, root)
+    return answers.actor_avg_revenue_json(g, meta, _name(g, ACTOR, actor_name))
+
+
+def director_avg_vote_json(spark, root, director_name=None):
+    g, meta = _load(spark, root)
+    return answers.director_avg_vote_json(g, meta, _name(g, DIRECTOR, director_name))
+
+
+def director_avg_revenue_json(spark, root, director_name=None):
+    g, meta = _load(spark, root)
+    return answers.director_avg_revenue_json(g, meta, _name(g, DIRECTOR, director_name))
+
+
+def director_avg_profit_json(spark, root, director_name=None):
+    g, meta = _load(spark, root)
+    return answers.director_avg_profit_json(g, meta, _name(g, DIRECTOR, director_name))
+
+
 def actor_avg_vote_json(spark, root, actor_name=None):
     g, meta = _load(spark, root)
     return answers.actor_avg_vote_json(g, meta, _name(g, ACTOR, actor_name))
@@ -319,11 +340,16 @@ def revenue_budget_fit(spark, root):
 
 # Metadata feed ------------------------------------------------------------
 
-def load_metadata_csv(spark, root, out_path=None):
-    """Type every raw feed record and write the result as a table."""
+def load_metadata_csv(spark, root, out_path=None, csv_path=None):
+    """Type every raw record and write the result as a table.
+
+    The records are those of the CSV files under ``csv_path`` or, without it,
+    of the stored feed.
+    """
     apply_recommended(spark)
+    records = read_metadata_csv(spark, csv_path) if csv_path else read_feed(spark, root)
     out_path = out_path or work_dir(spark, "metadata_typed")
-    version = write_version(feed.type_records(read_feed(spark, root)), out_path)
+    version = write_version(feed.type_records(records), out_path)
     return read_version(spark, out_path, version)
 
 

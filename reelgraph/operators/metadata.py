@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.measures import fixed
+from ..functions.measures import exact_profit, fixed
 
 MEASURES = ("vote_average", "revenue", "budget", "popularity")
 
@@ -42,7 +42,7 @@ def film_vote_stats(movies: DataFrame, meta: DataFrame, cap=None) -> DataFrame:
     per_key = m.groupBy("imdb_id").agg(
         F.count(F.lit(1)).alias("m_rows"),
         F.count("vote_average").alias("m_votes"),
-        F.sum(fixed("vote_average")).alias("m_vote_sum"))
+        F.sum(fixed("vote_average").cast("bigint")).alias("m_vote_sum"))
     return (movies.select(F.col("node_id").alias("movie_node"), "imdb_id")
             .join(per_key, "imdb_id").drop("imdb_id"))
 
@@ -56,7 +56,7 @@ def film_measures(movies: DataFrame, meta: DataFrame) -> DataFrame:
     so any per-person total is a k-weighted sum of these per-film values.
     """
     m = metadata_measures(meta)
-    profit = F.col("revenue") - F.col("budget")
+    profit = exact_profit()
     aggs = [F.count(F.lit(1)).alias("m_rows")]
     for c in MEASURES:
         aggs += [F.count(c).alias(f"n_{c}"), F.sum(fixed(c)).alias(f"s_{c}")]

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.measures import scale_of, unscale
+from ..functions.measures import mean_of, scale_of, unscale
 from ..sources.tables import Graph
 from .matches import labelled_persons, person_film_counts
 from .metadata import MEASURES, film_measures
@@ -73,5 +73,4 @@ def total_sum(measure: str, as_type: str = "double"):
 
 def total_mean(measure: str):
     """Mean of a measure over joined rows that have it; null when none do."""
-    return F.try_divide(unscale(F.col(f"s_{measure}"), scale_of(measure)),
-                        F.col(f"n_{measure}"))
+    return mean_of(F.col(f"s_{measure}"), F.col(f"n_{measure}"), scale_of(measure))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.jsonout import json_object
-from ..functions.measures import exact_mean, profit
+from ..functions.measures import exact_mean, exact_profit, profit
 from ..operators.matches import ACTOR, DIRECTOR, role_credits
 from ..operators.metadata import join_metadata
 from ..operators.totals import person_totals, total_mean
@@ -90,7 +90,7 @@ def director_avg_film_profit(g: Graph, meta: DataFrame,
                              director_name: str) -> DataFrame:
     """Mean of per-film (revenue - budget) where both are known, and count."""
     return _answer(named_matches(g, meta, DIRECTOR, director_name),
-                   exact_mean(profit()).alias("profit"))
+                   exact_mean(exact_profit()).alias("profit"))
 
 
 def actor_avg_vote_json(g: Graph, meta: DataFrame, actor_name: str) -> DataFrame:
@@ -99,6 +99,22 @@ def actor_avg_vote_json(g: Graph, meta: DataFrame, actor_name: str) -> DataFrame
                        ["vote_average", "count_movies"])
 
 
+def actor_avg_revenue_json(g: Graph, meta: DataFrame, actor_name: str) -> DataFrame:
+    return json_object(actor_avg_revenue(g, meta, actor_name))
+
+
+def director_avg_vote_json(g: Graph, meta: DataFrame, director_name: str) -> DataFrame:
+    return json_object(director_avg_vote(g, meta, director_name))
+
+
+def director_avg_revenue_json(g: Graph, meta: DataFrame, director_name: str) -> DataFrame:
+    return json_object(director_avg_revenue(g, meta, director_name))
+
+
+def director_avg_profit_json(g: Graph, meta: DataFrame, director_name: str) -> DataFrame:
+    return json_object(director_avg_profit(g, meta, director_name))
+
+
 def actor_summary_by_name(g: Graph, meta: DataFrame) -> DataFrame:
     """Per non-null actor name: mean rating, mean revenue, joined count.
 

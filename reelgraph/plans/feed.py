@@ -206,7 +206,7 @@ def hourly_counts_on_time(feed: DataFrame) -> DataFrame:
     return hourly_change_counts(kept)
 
 
-_SQL_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_SQL_TRIM = "trim({c})"
 
 
 def _sql_checks():

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.measures import exact_mean, fixed, unscale
+from ..functions.measures import exact_mean, fixed, mean_of, unscale
 from ..operators.matches import (ACTOR, DIRECTOR, collapsed_role_credits,
                                  film_nodes, labelled_persons, role_credits)
 from ..operators.metadata import metadata_measures
@@ -128,11 +128,11 @@ def actor_summary_by_node(g: Graph, meta: DataFrame) -> DataFrame:
     stats = joined.groupBy("person_node").agg(
         F.sum(k).alias("count_movies"),
         F.count_distinct("movie_node").alias("distinct_films"),
-        F.try_divide(unscale(F.sum(fixed("vote_average") * k), 6),
-                     F.sum(F.when(F.col("vote_average").isNotNull(), k)))
+        mean_of(F.sum(fixed("vote_average") * k),
+                F.sum(F.when(F.col("vote_average").isNotNull(), k)), 6)
         .alias("vote_average"),
-        F.try_divide(unscale(F.sum(fixed("revenue") * k), 0),
-                     F.sum(F.when(F.col("revenue").isNotNull(), k)))
+        mean_of(F.sum(fixed("revenue") * k),
+                F.sum(F.when(F.col("revenue").isNotNull(), k)), 0)
         .alias("revenue"),
         unscale(F.sum(fixed("popularity") * k), 6).alias("popularity"))
     nodes = collapsed.select("person_node", "name").distinct()
@@ -180,7 +180,7 @@ def yearly_film_stats(g: Graph, meta: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("films"),
         F.coalesce(F.sum("_credits"), F.lit(0)).cast("bigint").alias("actor_credits"),
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("joined"),
-        F.try_divide(unscale(F.sum("_vote_sum"), 6), F.sum("_votes"))
+        mean_of(F.sum("_vote_sum"), F.sum("_votes"), 6)
         .alias("vote_average"),
         F.sum("_revenue").cast("bigint").alias("revenue"))
 

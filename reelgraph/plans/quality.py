@@ -131,13 +131,18 @@ def metadata_column_profile(meta: DataFrame) -> DataFrame:
     wide = meta.select(*[F.col(c).cast("decimal(38,6)").alias(c)
                          for c in NUMERIC_METADATA])
     long = wide.unpivot([], list(NUMERIC_METADATA), "column_name", "v")
-    return long.groupBy("column_name").agg(
+    found = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("v").isNull()).alias("nulls"),
         F.count_if(F.col("v") == 0).alias("zeros"),
         F.count_distinct("v").alias("distinct_values"),
         F.min("v").cast("double").alias("min_value"),
         F.max("v").cast("double").alias("max_value"))
+    # An empty table still has its columns.
+    names = meta.agg(F.count(F.lit(1))).select(
+        F.explode(F.array(*map(F.lit, NUMERIC_METADATA))).alias("column_name"))
+    return names.join(found, "column_name", "left").fillna(
+        0, ["rows", "nulls", "zeros", "distinct_values"])
 
 
 def malformed_imdb_keys(movies: DataFrame, meta: DataFrame) -> DataFrame:
@@ -149,7 +154,7 @@ def malformed_imdb_keys(movies: DataFrame, meta: DataFrame) -> DataFrame:
             .groupBy("source", "imdb_id").agg(F.count(F.lit(1)).alias("rows")))
 
 
-_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_TRIM = "trim({c})"
 
 DUPLICATE_METADATA_KEYS_SQL = """
 WITH v AS (SELECT imdb_id, count(*) AS n FROM movie_metadata WHERE imdb_id IS NOT NULL

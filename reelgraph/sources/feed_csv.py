@@ -23,13 +23,15 @@ def read_metadata_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw records of the CSV files under ``path``, all columns as text.
 
     Adds file_name (the source file) so a record can be traced back.
-    Columns missing from a file (a short row) read as null.
+    Columns missing from a file (a short row) read as null.  Files whose
+    headers differ, also only in order, cannot be read together: the read
+    fails instead of putting values into the wrong columns.
     """
     raw = (spark.read.option("header", True).option("multiLine", True)
            .option("escape", '"').option("mode", "PERMISSIVE")
            .option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False)
-           .option("inferSchema", False).csv(path))
+           .option("inferSchema", False).option("enforceSchema", False).csv(path))
     cols = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c)
             for c in RAW_FIELDS]
     return raw.select(F.input_file_name().alias("file_name"), *cols)
