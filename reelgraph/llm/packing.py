@@ -13,54 +13,80 @@ of any length is tokenised whole.  An empty table gives no pieces.
 
 from __future__ import annotations
 
+import json
 import os
-import re
+from array import array
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..settings import stored
 
-#: White space after which the tokenizer starts afresh, whatever came before.
-CHUNK = re.compile(r"[ \t\n\r]+")
-CACHED_WORDS = 200_000
+CACHED = 1_000_000
 CACHED_LENGTH = 40
+#: A step that only lower-cases ASCII, and what marks single bytes, ASCII as itself.
+LOWER_CASING = {"NFC", "Replace", "Lowercase"}
 
 
-class WordCache:
-    """Token ids of texts, remembering those of frequent short words.
+class WordCache(dict):
+    """Token ids (little-endian unsigned 32-bit) by word, worked out when first asked for.
 
-    The tokenizers meant here drop white space and never join what it separates,
-    so a text's ids are those of its words in turn.
+    The tokenizers meant here drop white space and never join what it separates, so
+    a text's ids are those of its words in turn.  A new word goes through the
+    tokenizer's own steps; the parts they split it into are remembered as well,
+    since most new words are known parts with other punctuation.  Frequent words come
+    early, so a full cache stays as it is.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.parts: dict[str, bytes] = {}
+        config = json.loads(self.tokenizer.to_str())
+        steps = {n["type"] for n in config["normalizer"]["normalizers"]}
+        split, *marks = config["pre_tokenizer"]["pretokenizers"]
+        plain = steps == LOWER_CASING and [m["type"] for m in marks] == ["ByteLevel"]
+        self.split = regex.compile(split["pattern"]["Regex"]).findall if plain else None
+
+    def _split(self, word: str) -> list[str]:
+        if self.split and word.isascii() and word.isprintable():
+            return self.split(word.lower())
+        normal = self.tokenizer.normalizer.normalize_str(word)
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _part(self, part: str) -> bytes:
+        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(part)]).tobytes()
+        if len(part) <= CACHED_LENGTH and len(self.parts) < CACHED:
+            self.parts[part] = ids
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        known = self.parts
+        ids = b"".join([known[p] if p in known else self._part(p) for p in self._split(word)])
+        if len(word) <= CACHED_LENGTH and len(self) < CACHED:
+            self[word] = ids
+        return ids
 
     def ids(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
-        words = CHUNK.split(text)
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        extra = {}
-        if new:
-            encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            if len(known) + len(new) > CACHED_WORDS:
-                extra = {w: known[w] for w in set(words) if w in known}
-                known.clear()
-            for word, e in zip(new, encoded):
-                keep = len(word) <= CACHED_LENGTH and len(known) < CACHED_WORDS
-                (known if keep else extra)[word] = np.array(e.ids, "<u4").tobytes()
-        if extra:
-            return b"".join([known[w] if w in known else extra[w] for w in words])
-        return b"".join(map(known.__getitem__, words))
+        if any(s in text for s in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        for end in "\t\n\r":
+            text = text.replace(end, " ")
+        return b"".join(map(self.__getitem__, text.split(" ")))
+
+
+@cache
+def word_cache(path: str) -> WordCache:
+    """One cache for all tasks that a worker process runs."""
+    return WordCache(path)
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -90,11 +116,11 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048,
     end = np.array([end_id], "<u4").tobytes()
 
     def rows(batches):
-        cache, task, made = WordCache(tokenizer_path), TaskContext.get().partitionId(), Counter()
+        words, task, made = word_cache(tokenizer_path), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             out, size = [], 0
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = cache.ids(text.as_py() or "") + end
+                ids = words.ids(text.as_py() or "") + end
                 total, start = len(ids) // 4, 0
                 for length in piece_lengths(total, longest):
                     out.append((doc, start, length, ids[4 * start:4 * (start + length)], total,
