@@ -7,33 +7,49 @@ them.  Both hook whole trees together, so the number of rounds grows with the
 logarithm of the component's size, not with its diameter.  The loop ends only
 when every component is a star around its smallest node.
 
-The minimum per node is aggregated on the map side, and a hub's edges meet its
-minimum in a plain equi-join that adaptive execution can split.
+The minimum per node is aggregated on the map side.  It goes back to the edges by
+node and part, a part being a share of the node's neighbours, so the edges of a
+hub are spread over up to ``PARTS`` tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..settings import checkpoint_root
 
+PARTS = 64
+
+
+def _part(neighbour: str) -> Column:
+    return F.pmod(F.xxhash64(neighbour), F.lit(PARTS))
+
+
+def _smallest_around(pairs: DataFrame) -> DataFrame:
+    """(n, part, _m): the smallest neighbour of each n of ``pairs(n, m)``, once for
+    each part that n has neighbours in."""
+    low = (pairs.groupBy("n", _part("m").alias("part")).agg(F.min("m").alias("_m"))
+           .groupBy("n").agg(F.min("_m").alias("_m"), F.collect_list("part").alias("_parts")))
+    return low.select("n", "_m", F.explode("_parts").alias("part"))
+
 
 def _link_to_smallest_around(e: DataFrame) -> DataFrame:
     around = (e.select(F.col("lo").alias("n"), F.col("hi").alias("m"))
               .unionByName(e.select(F.col("hi").alias("n"), F.col("lo").alias("m"))))
-    low = (around.groupBy(F.col("n").alias("lo"))
-           .agg(F.min("m").alias("_m"))
-           .select("lo", F.least("lo", "_m").alias("_m")))
-    return e.join(low, "lo").select("hi", F.col("_m").alias("lo"))
+    low = _smallest_around(around).withColumnRenamed("n", "lo")
+    return (e.withColumn("part", _part("hi")).join(low, ["lo", "part"])
+            .select("hi", F.least("lo", "_m").alias("lo")))
 
 
 def _link_smaller_together(e: DataFrame) -> DataFrame:
-    low = e.groupBy("hi").agg(F.min("lo").alias("_m"))
-    joined = e.join(low, "hi")
-    return (joined.where(F.col("lo") != F.col("_m"))
-            .select(F.col("lo").alias("hi"), F.col("_m").alias("lo"))
-            .unionByName(low.select("hi", F.col("_m").alias("lo"))))
+    low = _smallest_around(e.select(F.col("hi").alias("n"), F.col("lo").alias("m")))
+    joined = (e.withColumn("part", _part("lo"))
+              .join(low.withColumnRenamed("n", "hi"), ["hi", "part"]))
+    # The smallest neighbour's own edge stays; every other one moves to it.
+    smallest = F.col("lo") == F.col("_m")
+    return joined.select(F.when(smallest, F.col("hi")).otherwise(F.col("lo")).alias("hi"),
+                         F.col("_m").alias("lo"))
 
 
 def _all_stars(e: DataFrame) -> bool:
