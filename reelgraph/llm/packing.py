@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 from ..settings import stored
 
-CACHED = 1_000_000
+CACHED = 250_000
 CACHED_LENGTH = 40
 #: A step that only lower-cases ASCII, and what marks single bytes, ASCII as itself.
 LOWER_CASING = {"NFC", "Replace", "Lowercase"}
@@ -99,7 +99,7 @@ def piece_lengths(n: int, longest: int) -> list[int]:
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("task", pa.int64()),
                     ("ordinal", pa.int64())])
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 21
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048,
