@@ -56,6 +56,13 @@ def complete_path(spark: SparkSession, table_path: str, version: int) -> str | N
     return None
 
 
+def complete_paths(spark: SparkSession, table_path: str, before: int | None = None) -> list[str]:
+    """The folders of all complete versions, or of those before ``before``, ascending."""
+    return [next(path for path, done in sorted(tries) if done)
+            for v, tries in sorted(_folders(spark, table_path).items())
+            if (before is None or v < before) and any(done for _, done in tries)]
+
+
 def write_version(df: DataFrame, table_path: str, version: int | None = None) -> int:
     """Write ``df`` as a new version (or as the given one) and return it.
 

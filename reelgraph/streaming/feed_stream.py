@@ -1,17 +1,17 @@
 """Streaming jobs over metadata feed files.
 
-The feed arrives as files in a folder; the file source hands them to
-micro-batches oldest first (``maxFilesPerTrigger`` bounds a batch).  Every
-job keeps its progress in a checkpoint folder, so a stopped job resumes
-where it stopped.
-
-Record de-duplication uses Spark's own streaming ``dropDuplicates``, whose
-seen keys live in the checkpointed state store.  The other jobs use
-``foreachBatch``: each batch's outputs are written under its batch id and a
-replayed batch overwrites exactly those outputs, so a batch interrupted and
-replayed after a restart is applied once.  State carried between batches
-(the event-time maximum, open hourly windows, the winning record per key)
-is itself a table written under the batch id, read back by the next batch.
+The feed arrives as files in a folder.  A micro-batch takes all files that are
+new, or at most ``files_per_batch`` of them, oldest first.  Within a batch the
+order of records comes from ``received_at``, never from files, so a batch may
+hold any number of deliveries; across batches a delivery must not come before
+an older one.  Every job keeps its progress in a checkpoint folder, so a
+stopped job resumes where it stopped.
+
+The jobs use ``foreachBatch``: each batch's outputs are written under its batch
+id and stand when the batch is replayed after a restart, so it is applied once.
+State carried between batches (the records passed on, the event-time maximum,
+open hourly windows, the winning record per key) is itself a table written
+under the batch id, read back by the next batch.
 """
 
 from __future__ import annotations
@@ -22,21 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numerals import trimmed
+from ..operators.sequence import max_before
 from ..plans import feed as feedplan
 from ..plans import leaderboards
-from ..sources.snapshots import (complete_path, read_latest, read_version, versions,
+from ..sources.snapshots import (complete_paths, read_latest, read_version, versions,
                                  write_version)
-from ..sources.tables import FEED_SCHEMA, METADATA_SCHEMA, Graph
+from ..sources.tables import FEED_SCHEMA, Graph
 
 LATE_AFTER = dt.timedelta(hours=24)
 
 
 def feed_stream(spark: SparkSession, source_dir: str,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int | None = None) -> DataFrame:
     """The feed files under ``source_dir`` as a stream, oldest file first."""
-    return (spark.readStream.schema(FEED_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _run(writer, checkpoint_dir: str, until_done: bool):
@@ -61,21 +63,36 @@ def _previous(spark, path: str, batch_id: int, schema=None):
 # Record de-duplication ----------------------------------------------------
 
 def dedupe_records(spark: SparkSession, source_dir: str, out_dir: str,
-                   checkpoint_dir: str, until_done: bool = True):
-    """Emit each (file_name, line_no) once: the first delivery's record.
+                   checkpoint_dir: str, until_done: bool = True,
+                   files_per_batch: int | None = None):
+    """Pass on each (file_name, line_no) once: its earliest delivery's record.
 
-    Files are consumed in arrival order, one delivery per batch, so the first
-    record kept for a pair is its earliest delivery.
+    The records already passed on are the job's state; a batch reads only
+    their two key columns.
     """
-    records = feed_stream(spark, source_dir).dropDuplicates(["file_name", "line_no"])
-    writer = records.writeStream.format("parquet").option("path", out_dir)
+    keys = ["file_name", "line_no"]
+
+    def batch(df: DataFrame, batch_id: int):
+        first = feedplan.first_deliveries(df)
+        earlier = complete_paths(df.sparkSession, out_dir, before=batch_id)
+        if earlier:
+            seen = df.sparkSession.read.schema(FEED_SCHEMA).parquet(*earlier).select(*keys)
+            first = first.join(seen, keys, "left_anti").select(*df.columns)
+        write_version(first, out_dir, batch_id)
+
+    writer = feed_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(batch)
     return _run(writer, checkpoint_dir, until_done)
 
 
+def read_deduped_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _union_versions(spark, out_dir)
+
+
 # Delivery audit -----------------------------------------------------------
 
 def audit_deliveries(spark: SparkSession, source_dir: str, out_dir: str,
-                     checkpoint_dir: str, until_done: bool = True):
+                     checkpoint_dir: str, until_done: bool = True,
+                     files_per_batch: int | None = None):
     """Per delivery: records, rejected records, and whether it is a re-delivery."""
     names_dir = f"{out_dir}/_names"
     audit_dir = f"{out_dir}/audit"
@@ -99,7 +116,7 @@ def audit_deliveries(spark: SparkSession, source_dir: str, out_dir: str,
                      .agg(F.min("_seen").alias("_seen")))
         write_version(names, names_dir, batch_id)
 
-    writer = feed_stream(spark, source_dir).writeStream.foreachBatch(batch)
+    writer = feed_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(batch)
     return _run(writer, checkpoint_dir, until_done)
 
 
@@ -108,17 +125,15 @@ def read_delivery_audit(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _union_versions(spark, path):
-    have = versions(spark, path)
-    if not have:
-        return None
-    return spark.read.parquet(*[complete_path(spark, path, v) for v in have])
+    have = complete_paths(spark, path)
+    return spark.read.parquet(*have) if have else None
 
 
 # Hourly counts with late-record side output ----------------------------------
 
 def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str,
                   checkpoint_dir: str, until_done: bool = True,
-                  files_per_batch: int = 1):
+                  files_per_batch: int | None = None):
     """Hourly change counts by event time, dropping records over a day late.
 
     The watermark of a record is the greatest change time among records
@@ -135,19 +150,12 @@ def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str,
         s = df.sparkSession
         prev = _previous(s, wm_dir, batch_id)
         prev_max = prev.first()["m"] if prev is not None else None
-        # One received_at per delivery and at most maxFilesPerTrigger files per
-        # batch, so this per-arrival list is small and bounded.
-        arrivals = (df.groupBy("received_at").agg(F.max("changed_at").alias("m"))
-                    .orderBy("received_at").collect())
-        marks, running = [], prev_max
-        for row in arrivals:
-            marks.append((row["received_at"],
-                          running - LATE_AFTER if running is not None else None))
-            if row["m"] is not None:
-                running = row["m"] if running is None else max(running, row["m"])
-        mark_df = s.createDataFrame(marks, "received_at timestamp, watermark timestamp")
-        rows = (df.where(F.col("changed_at").isNotNull())
-                .join(F.broadcast(mark_df), "received_at"))
+        newest = df.agg(F.max("changed_at")).first()[0]
+        running = max((m for m in (prev_max, newest) if m is not None), default=None)
+        before = F.greatest("_before", F.lit(prev_max).cast("timestamp"))
+        rows = (max_before(df.where(F.col("changed_at").isNotNull()),
+                           "received_at", "changed_at", "_before")
+                .withColumn("watermark", before - F.lit(LATE_AFTER)).drop("_before"))
         late = F.col("changed_at") < F.col("watermark")
         write_version(rows.where(late).select(
             "file_name", "line_no", "received_at", "changed_at", "watermark"),
@@ -203,15 +211,14 @@ def read_late_records(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def upsert_stream(spark: SparkSession, source_dir: str, base_table: DataFrame,
                   out_dir: str, checkpoint_dir: str, until_done: bool = True,
-                  graph: Graph | None = None):
+                  graph: Graph | None = None, files_per_batch: int | None = None):
     """Merge valid records into the metadata table as they arrive.
 
-    State is the winning record per key so far; after each batch the merged
-    table is published as a new version of ``out_dir/table`` (and, given a
-    graph, the popularity top ten as a new version of
-    ``out_dir/leaderboard``).  Invalid records go to ``out_dir/quarantine``.
-    A late record older than the applied one loses the max and changes
-    nothing.
+    Only the winning record per changed key is stored, as state; the metadata
+    table itself is merged with it when read (``read_upserted_table``).  Given
+    a graph, each batch publishes the popularity top ten as a new version of
+    ``out_dir/leaderboard``.  Invalid records go to ``out_dir/quarantine``.
+    A late record older than the applied one loses and changes nothing.
     """
     winners_dir = f"{out_dir}/_winners"
 
@@ -222,21 +229,19 @@ def upsert_stream(spark: SparkSession, source_dir: str, base_table: DataFrame,
         prev = _previous(s, winners_dir, batch_id)
         if prev is not None:
             accepted = prev.unionByName(accepted)
-        winners = feedplan.latest_per_key(accepted).checkpoint()
-        write_version(winners, winners_dir, batch_id)
-        table = feedplan.merge_winners(base_table, winners)
-        write_version(table, f"{out_dir}/table", batch_id)
+        write_version(feedplan.latest_per_key(accepted), winners_dir, batch_id)
         if graph is not None:
-            merged = read_version(s, f"{out_dir}/table", batch_id, METADATA_SCHEMA)
+            merged = feedplan.merge_winners(base_table, read_version(s, winners_dir, batch_id))
             write_version(leaderboards.top_actors_by_popularity(graph, merged),
                           f"{out_dir}/leaderboard", batch_id)
 
-    writer = feed_stream(spark, source_dir).writeStream.foreachBatch(batch)
+    writer = feed_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(batch)
     return _run(writer, checkpoint_dir, until_done)
 
 
-def read_upserted_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, f"{out_dir}/table", METADATA_SCHEMA)
+def read_upserted_table(spark: SparkSession, base_table: DataFrame, out_dir: str) -> DataFrame:
+    """``base_table`` with the changes stored under ``out_dir`` merged in."""
+    return feedplan.merge_winners(base_table, read_latest(spark, f"{out_dir}/_winners"))
 
 
 def read_leaderboard(spark: SparkSession, out_dir: str) -> DataFrame:

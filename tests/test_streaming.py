@@ -49,15 +49,17 @@ def _two_runs(run_job, root, tmp_path):
     run_job(source)
 
 
-def test_dedupe_survives_restart(spark, root, tmp_path):
+@pytest.mark.parametrize("per_batch", [1, None])
+def test_dedupe_survives_restart(spark, root, tmp_path, per_batch):
     out, ckpt = str(tmp_path / "records"), str(tmp_path / "ckpt")
-    _two_runs(lambda src: fs.dedupe_records(spark, src, out, ckpt), root, tmp_path)
-    got = spark.read.schema(fs.FEED_SCHEMA).parquet(out)
+    _two_runs(lambda src: fs.dedupe_records(spark, src, out, ckpt,
+                                            files_per_batch=per_batch), root, tmp_path)
+    got = fs.read_deduped_records(spark, out)
     want = feedplan.first_deliveries(read_feed(spark, root))
     assert_same_bag(rows_of_spark(got), rows_of_spark(want))
 
 
-@pytest.mark.parametrize("per_batch", [1, 3])
+@pytest.mark.parametrize("per_batch", [3, None])
 def test_hourly_counts_and_late_rows_survive_restart(spark, root, tmp_path, per_batch):
     out, ckpt = str(tmp_path / "hourly"), str(tmp_path / "ckpt")
 
@@ -83,7 +85,7 @@ def test_upsert_and_leaderboard_survive_restart(spark, root, tmp_path):
     _two_runs(lambda src: fs.upsert_stream(spark, src, meta, out, ckpt, graph=g),
               root, tmp_path)
     merged = feedplan.upsert(meta, read_feed(spark, root))
-    assert_same_bag(rows_of_spark(fs.read_upserted_table(spark, out)),
+    assert_same_bag(rows_of_spark(fs.read_upserted_table(spark, meta, out)),
                     rows_of_spark(merged))
     assert_same_bag(rows_of_spark(fs.read_leaderboard(spark, out)),
                     rows_of_spark(leaderboards.top_actors_by_popularity(g, merged)))
