@@ -8,7 +8,10 @@ changes.  Edges at or above the threshold link vectors into groups.
 
 A list whose members are all near-duplicates is saturated: there may be more.  Such
 lists are enlarged to the whole group: every group is searched exactly, in double
-precision and in pairs of blocks, so no list length limits what is found.
+precision and in pairs of blocks.  Links between groups can be missing only where the
+lists at both ends are saturated, so the points with such lists are compared across
+groups too, leaving out parts of groups that lie too far apart to hold a link.  No list
+length therefore limits what is found.
 
 Recall is audited on a sample compared with all vectors; below the target, further
 projections are added.  Equal vectors are searched once.
@@ -22,7 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import smallest_reachable
@@ -36,6 +39,8 @@ RUN = 512
 STILL = 0.002
 AUDITED, RECALL, ATTEMPTS = 1000, 0.95, 4
 SLACK = 1e-5
+#: Points of a part of a group, and parts compared with each other in one piece.
+PART, PARTS = 2048, 1024
 LIST = "array<struct<far:float,id:bigint>>"
 
 
@@ -236,6 +241,102 @@ def exact_links(points: DataFrame, groups: DataFrame, threshold: float) -> DataF
             .applyInArrow(_block_links(threshold), "id bigint, links bigint, root bigint"))
 
 
+def _balls(table: pa.Table) -> pa.Table:
+    """A centre and an angle around it for each part of a group in one bin."""
+    table = table.sort_by([("component", "ascending"), ("part", "ascending")])
+    x = _matrix(table.column("f").combine_chunks(), np.float32).astype(float)
+    keys = np.stack([table.column(c).to_numpy() for c in ("component", "part")])
+    first = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(0)]))
+    sizes = np.diff(np.append(first, len(x)))
+    centre = np.add.reduceat(x, first)
+    length = np.sqrt((centre ** 2).sum(1, keepdims=True))
+    # Any point will do where the sum has no direction.
+    centre = np.where(length > 1e-6, centre / np.maximum(length, 1e-6), x[first])
+    nearness = np.minimum.reduceat((x * np.repeat(centre, sizes, 0)).sum(1), first)
+    at = table.take(pa.array(first))
+    return pa.table({
+        **{c: at.column(c) for c in ("component", "part", "bin", "dims")},
+        "centre": pa.array([c.tobytes() for c in centre], pa.binary()),
+        "radius": np.arccos(np.clip(nearness, -1, 1))})
+
+
+def _within_reach(threshold: float):
+    """Parts of different groups whose balls are near enough to hold a link: each with
+    the bins of the others."""
+    reach = np.arccos(threshold) + 2e-3
+
+    def solve(table: pa.Table) -> pa.Table:
+        component, part, bins, radius = (
+            table.column(c).to_numpy() for c in ("component", "part", "bin", "radius"))
+        x = _matrix(table.column("centre").combine_chunks())
+        found = []
+        for at in range(0, len(x), 512):
+            rows = slice(at, at + 512)
+            angle = np.arccos(np.clip(x[rows] @ x.T, -1, 1))
+            near = angle <= reach + radius[rows, None] + radius
+            a, b = np.nonzero(near & (component[rows, None] != component))
+            found.append(np.unique(np.stack([a + at, bins[b]]), axis=1))
+        a, other = np.concatenate(found, 1)
+        return pa.table({"component": component[a], "part": part[a], "other": other})
+
+    return solve
+
+
+def _joined_groups(threshold: float):
+    """Pairs of groups with a link between their points."""
+    def solve(table: pa.Table) -> pa.Table:
+        component = table.column("component").to_numpy()
+        x = _matrix(table.column("f").combine_chunks(), np.float32)
+        found = [np.empty((2, 0), np.int64)]
+        for at in range(0, len(x), 512):
+            rows = slice(at, at + 512)
+            a, b = np.nonzero((x[rows] @ x.T >= threshold - SLACK)
+                              & (component[rows, None] < component))
+            found.append(np.unique(np.stack([component[a + at], component[b]]), axis=1))
+        a, b = np.unique(np.concatenate(found, 1), axis=1)
+        return pa.table({"node_a": a, "node_b": b})
+
+    return solve
+
+
+def links_between(points: DataFrame, graph: DataFrame, groups: DataFrame,
+                  threshold: float) -> DataFrame:
+    """(node_a, node_b): the groups, by their names, that links of points with
+    saturated lists join."""
+    full = graph.where((F.size("near") >= K) & (F.element_at("near", -1)["far"]
+                                                <= -(threshold - SLACK))).select("id")
+    members = full.join(groups, F.col("id") == F.col("node_id")).select("id", "component")
+    sizes = stored(members.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "vector_groups")
+    n_groups, n = sizes.agg(F.count(F.lit(1)), F.sum("n")).first()
+    if n_groups < 2:
+        return sizes.select(F.col("component").alias("node_a"),
+                            F.col("component").alias("node_b")).where(F.lit(False))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / PART))
+    where = F.pmod(F.xxhash64("component", "part"), F.lit(-(-n // PART)))
+    members = stored(members.join(sizes, "component").withColumn("part", part)
+                     .withColumn("bin", where).join(points.select("id", "dims", "f"), "id")
+                     .select("component", "part", "bin", "dims", "f"), "vector_members")
+    balls = stored(members.groupBy("dims", "bin").applyInArrow(
+        _balls, "component bigint, part bigint, bin bigint, dims bigint, centre binary, "
+        "radius double"), "vector_balls")
+    pieces = -(-balls.count() // PARTS)
+    piece = F.pmod(F.xxhash64("part", "component"), F.lit(pieces))
+    near = (_paired(balls.withColumn("piece", piece), "piece",
+                    F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+            .groupBy("dims", "i", "j").applyInArrow(
+                _within_reach(threshold), "component bigint, part bigint, other bigint")
+            .distinct())
+    return (_paired(members.join(near, ["component", "part"]), "bin", F.col("other"))
+            .groupBy("dims", "i", "j").applyInArrow(
+                _joined_groups(threshold), "node_a bigint, node_b bigint").distinct())
+
+
+def _paired(rows: DataFrame, own: str, other: Column) -> DataFrame:
+    """Add ``i`` and ``j``, the lesser and the greater of two numbers."""
+    return rows.withColumn("_with", other).select(
+        "*", F.least(own, "_with").alias("i"), F.greatest(own, "_with").alias("j"))
+
+
 def audit(points: DataFrame, links: DataFrame, threshold: float) -> float:
     """Share of the links of ``AUDITED`` points, compared with all, that were found."""
     sample = points.orderBy(F.xxhash64("id")).limit(AUDITED).select("id", "v").collect()
@@ -276,7 +377,11 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         graph = neighbour_graph(points, attempt, graph)
         near = graph.select(F.col("id").alias("node_a"), F.explode("near").alias("n")).where(
             F.col("n.far") <= -(threshold - SLACK)).select("node_a", F.col("n.id").alias("node_b"))
-        found = stored(exact_links(points, smallest_reachable(near), threshold), "vector_links")
+        groups = stored(smallest_reachable(near), "vector_components")
+        between = stored(links_between(points, graph, groups, threshold), "vector_bridges")
+        if not between.isEmpty():
+            groups = smallest_reachable(near.unionByName(between))
+        found = stored(exact_links(points, groups, threshold), "vector_links")
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
         if audit(points, links, threshold) >= RECALL:
             break

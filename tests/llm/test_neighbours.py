@@ -46,6 +46,20 @@ def test_links_and_groups(spark):
     assert got == want
 
 
+def test_links_between_groups_larger_than_the_lists(spark):
+    # Twice 20 vectors closer to each other than to the other 20, all of them linked.
+    rnd = np.random.default_rng(5)
+    centres = np.zeros((2, 32))
+    centres[:, 0], centres[1, 1] = 1, 0.2
+    x = np.repeat(centres, 20, 0) + 0.002 * rnd.normal(size=(40, 32))
+    far = rnd.normal(size=(60, 32))
+    rows = [(i, e.tolist()) for i, e in enumerate(np.concatenate([x, far]))]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = sorted(map(tuple, neighbours.near_duplicates(df, 0.95).collect()))
+    assert got[:40] == [(i, 39, 0, i == 0) for i in range(40)]
+    assert got == _brute(rows, 0.95)
+
+
 def test_no_links_and_nothing(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])],
                                "vec_id bigint, embedding array<double>")
