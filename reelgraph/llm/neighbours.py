@@ -13,8 +13,9 @@ lists at both ends are saturated, so the points with such lists are compared acr
 groups too, leaving out parts of groups that lie too far apart to hold a link.  No list
 length therefore limits what is found.
 
-Recall is audited on a sample compared with all vectors; below the target, further
-projections are added.  Equal vectors are searched once.
+Recall is audited on a sample compared with all vectors, each linked vector counting
+alike however large its group.  Until the target is met, the search goes on with twice as
+many further projections.  Equal vectors are searched once.
 
 Edge cases: vectors that are null, zero, or hold a null, infinite or undefined
 component link with nothing, as do vectors of different lengths.  Repeated ids are
@@ -23,6 +24,9 @@ counted as separate vectors.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,12 +37,16 @@ from ..operators.ranking import top_k_per_group
 from ..settings import stored
 
 K = 10
-PROJECTIONS, BITS = 4, 30
+#: Projections up to ``FEW`` points; each doubling beyond adds one, since near points
+#: share a run less often among more points.
+PROJECTIONS, FEW, BITS = 4, 100_000, 30
 RUN = 512
 #: A round that changes a smaller share of all list entries is the last.
 STILL = 0.002
-AUDITED, RECALL, ATTEMPTS = 1000, 0.95, 4
+AUDITED, RECALL = 1000, 0.95
 SLACK = 1e-5
+#: What a cosine in double precision may differ by between two ways to sum it.
+ROUNDING = 1e-12
 #: Points of a part of a group, and parts compared with each other in one piece.
 PART, PARTS = 2048, 1024
 LIST = "array<struct<far:float,id:bigint>>"
@@ -69,7 +77,12 @@ def _matrix(column: pa.Array, kind: type = np.float64) -> np.ndarray:
     return np.frombuffer(b"".join(rows), kind).reshape(len(rows), -1)
 
 
-def _projected(points: DataFrame, seed: int) -> DataFrame:
+def projections(n: int) -> int:
+    """Projections to begin with for ``n`` points."""
+    return PROJECTIONS + max(0, math.ceil(math.log2(max(n, 1) / FEW)))
+
+
+def _projected(points: DataFrame, seed: int, orders: int) -> DataFrame:
     """Each point once per projection: (order, key, id, dims, f).
 
     A key's bits tell on which sides of random planes the point lies, so points
@@ -82,7 +95,7 @@ def _projected(points: DataFrame, seed: int) -> DataFrame:
                 at = pa.array(np.flatnonzero(sizes == dims))
                 f = batch.column(2).take(at)
                 x = _matrix(f, np.float32)
-                for p in range(PROJECTIONS):
+                for p in range(orders):
                     planes = np.random.default_rng([seed, p]).standard_normal((x.shape[1], BITS))
                     keys = (x @ planes > 0) @ (1 << np.arange(BITS)[::-1])
                     n = len(keys)
@@ -179,11 +192,12 @@ def refine(graph: DataFrame, points: DataFrame) -> DataFrame:
         "id", "near", F.size(F.array_except("near.id", "_old")).alias("changed")), "neighbours")
 
 
-def neighbour_graph(points: DataFrame, seed: int, known: DataFrame | None = None) -> DataFrame:
-    """(id, near) refined until it is still, from projections and a known graph."""
+def neighbour_graph(points: DataFrame, seed: int, orders: int,
+                    known: DataFrame | None = None) -> DataFrame:
+    """(id, near) refined until it is still, from ``orders`` projections and a known graph."""
     spark = points.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = (_projected(points, seed).repartitionByRange(parts, "order", "key", "id")
+    pairs = (_projected(points, seed, orders).repartitionByRange(parts, "order", "key", "id")
              .sortWithinPartitions("order", "key", "id").mapInArrow(_nearest_in_runs, PAIRS))
     if known is not None:
         pairs = pairs.unionByName(known.select("id", F.explode("near").alias("n")).select(
@@ -338,7 +352,8 @@ def _paired(rows: DataFrame, own: str, other: Column) -> DataFrame:
 
 
 def audit(points: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the links of ``AUDITED`` points, compared with all, that were found."""
+    """Share of a point's links that were found, averaged over the linked ones among
+    ``AUDITED`` points compared with all."""
     sample = points.orderBy(F.xxhash64("id")).limit(AUDITED).select("id", "v").collect()
     by_size: dict[int, tuple] = {}
     for size in {len(r.v) for r in sample}:
@@ -352,16 +367,17 @@ def audit(points: DataFrame, links: DataFrame, threshold: float) -> float:
             for size in set(sizes.tolist()) & set(by_size):
                 at = np.flatnonzero(sizes == size)
                 ids, x = by_size[size]
-                near = _matrix(batch.column(1).take(pa.array(at))) @ x.T >= threshold
+                near = _matrix(batch.column(1).take(pa.array(at))) @ x.T >= threshold + ROUNDING
                 near &= batch.column(0).to_numpy()[at][:, None] != ids
-                count = batch.column(2).to_numpy()[at] @ near
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(count)], ["id", "all"])
+                links_here = batch.column(2).to_numpy()[at] @ near
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links_here)],
+                                                 ["id", "all"])
 
     true = (points.select("id", "v", "copies").mapInArrow(rows, "id bigint, all bigint")
             .groupBy("id").agg(F.sum("all").alias("all")))
-    found, total = true.join(links, "id", "left").agg(
-        F.sum(F.least(F.coalesce("links", F.lit(0)), "all")), F.sum("all")).first()
-    return found / total if total else 1.0
+    share = true.where(F.col("all") > 0).join(links, "id", "left").agg(
+        F.avg(F.least(F.coalesce("links", F.lit(0)), "all") / F.col("all"))).first()[0]
+    return 1.0 if share is None else share
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -372,9 +388,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     points = stored(_with_floats(units.where(F.col("v").isNotNull()).groupBy("v").agg(
         F.coalesce(F.min("vec_id"), F.lit(-1)).alias("id"), F.count(F.lit(1)).alias("copies"))),
         "vector_points")
-    graph, links = None, None
-    for attempt in range(ATTEMPTS):
-        graph = neighbour_graph(points, attempt, graph)
+    graph, orders = None, projections(points.count())
+    for attempt in count():
+        graph = neighbour_graph(points, attempt, orders << attempt, graph)
         near = graph.select(F.col("id").alias("node_a"), F.explode("near").alias("n")).where(
             F.col("n.far") <= -(threshold - SLACK)).select("node_a", F.col("n.id").alias("node_b"))
         groups = stored(smallest_reachable(near), "vector_components")

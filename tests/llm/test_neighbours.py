@@ -60,6 +60,24 @@ def test_links_between_groups_larger_than_the_lists(spark):
     assert got == _brute(rows, 0.95)
 
 
+def test_the_audit_sees_lost_pairs_beside_a_large_group(spark):
+    rnd = np.random.default_rng(6)
+    pairs = np.repeat(rnd.normal(size=(50, 32)), 2, 0) + 0.01 * rnd.normal(size=(100, 32))
+    group = rnd.normal(size=32) + 0.01 * rnd.normal(size=(300, 32))
+    x = np.concatenate([group, pairs])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    points = spark.createDataFrame([(i, bytearray(e.tobytes()), 1) for i, e in enumerate(x)],
+                                   "id bigint, v binary, copies bigint")
+    links = spark.createDataFrame([(i, 299 if i < 300 else 1) for i in range(400)],
+                                  "id bigint, links bigint")
+    assert neighbours.audit(points, links, 0.95) == 1
+    assert neighbours.audit(points, links.where("id < 300"), 0.95) == 0.75
+
+
+def test_more_points_get_more_projections():
+    assert [neighbours.projections(n) for n in (0, 100_000, 200_000, 10_000_000)] == [4, 4, 5, 11]
+
+
 def test_no_links_and_nothing(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])],
                                "vec_id bigint, embedding array<double>")
