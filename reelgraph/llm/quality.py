@@ -18,7 +18,7 @@ gathered, and what comes out has one row per group.
 
 Edge cases: a null text is an empty one and fails the fixed limits.  Null languages
 and sources are groups of their own.  Sources with few documents are judged
-with their language, rare languages with all others; below ``MIN_GROUP`` documents
+by all documents of their language, rare languages by all documents; below ``MIN_GROUP`` documents
 in all, only the fixed limits hold.  Repeated rows are judged alike.
 """
 
@@ -141,17 +141,23 @@ def base_failed() -> Column:
 
 
 def _grouped(stats: DataFrame) -> DataFrame:
-    """Add ``group``: language and source, or less where there are few documents."""
+    """Add ``group``, by which a document is judged: language and source, or less where
+    there are few documents; and ``fits``, all groups in use that it belongs to."""
     by_source = stats.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("_n"))
-    by_lang = by_source.groupBy("lang").agg(F.sum("_n").alias("_m"))
+    by_lang = by_source.groupBy("lang").agg(F.sum("_n").alias("_m"), F.min("_n").alias("_least"))
+    by_lang = by_lang.crossJoin(by_lang.agg(F.min("_m").alias("_rarest")))
     both = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"})
     alone = F.to_json(F.struct("lang"), {"ignoreNullFields": "false"})
+    group = (F.when(F.col("_n") >= MIN_GROUP, both).when(F.col("_m") >= MIN_GROUP, alone)
+             .otherwise(""))
+    language_used = (F.col("_least") < MIN_GROUP) & (F.col("_m") >= MIN_GROUP)
+    fits = F.array_distinct(F.array_compact(F.array(
+        group, F.when(language_used, alone), F.when(F.col("_rarest") < MIN_GROUP, ""))))
     groups = stored(
         by_source.join(by_lang.withColumnRenamed("lang", "_l"), F.col("lang").eqNullSafe(
             F.col("_l"))).select(
             F.col("lang").alias("_l"), F.col("source").alias("_s"),
-            F.when(F.col("_n") >= MIN_GROUP, both).when(F.col("_m") >= MIN_GROUP, alone)
-            .otherwise("").alias("group")), "quality_groups")
+            group.alias("group"), fits.alias("fits")), "quality_groups")
     return stats.join(groups, stats.lang.eqNullSafe(groups._l)
                       & stats.source.eqNullSafe(groups._s)).drop("_l", "_s")
 
@@ -239,7 +245,10 @@ def judge(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, lang, source, the counts, base_failed,
     distance (null if its group is too small to judge) and kept."""
     stats = stored(measured(docs), "quality_statistics")
-    grouped = _grouped(stats.withColumn("base_failed", base_failed()))
+    grouped = (_grouped(stats.withColumn("base_failed", base_failed()))
+               .withColumn("_fit", F.explode("fits"))
+               .withColumn("own", F.col("_fit") == F.col("group"))
+               .withColumn("group", F.col("_fit")).drop("fits", "_fit"))
     medians = stored(grouped.groupBy("group").agg(
         F.count(F.lit(1)).alias("_n"),
         F.array(*[F.percentile_approx(a, F.lit(0.5), F.lit(1000)) for a in AXES]).alias("_mid"))
@@ -250,7 +259,7 @@ def judge(docs: DataFrame) -> DataFrame:
                     .drop("_mid", *AXES), "quality_points")
     models = robust_models(points.where(F.col("x")[0].isNotNull() & ~F.col("base_failed"))
                            .select("group", "x"))
-    judged = points.join(models, "group", "left").withColumn("distance", _distance())
+    judged = points.where("own").join(models, "group", "left").withColumn("distance", _distance())
     limit = chi_square_at(1 - REJECTED, len(AXES))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
     return judged.select("doc_id", "lang", "source", *COUNTS, "base_failed", "distance",

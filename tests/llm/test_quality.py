@@ -57,6 +57,17 @@ def test_junk_is_rejected_and_clean_text_kept(spark):
     assert sum(kept[i] for i, *_, junk in rows if junk) <= 6
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    rnd = random.Random(7)
+    rows = [(i, _clean(rnd, "a"), "a", "large") for i in range(400)]
+    rows += [(i, re.sub(" ", "### ", _clean(rnd, "a")), "a", "small") for i in range(400, 460)]
+    rows += [(i, re.sub(" ", "### ", _clean(rnd, "a")), "rare", "other") for i in range(460, 480)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    found = quality.judge(docs).collect()
+    assert sorted(r.doc_id for r in found) == list(range(480))
+    assert {r.doc_id for r in found if r.kept} == set(range(400))
+
+
 def test_odd_rows_and_nothing(spark):
     rows = quality.judge(documents(spark)).collect()
     assert len(rows) == len(TEXTS) + 3
