@@ -8,7 +8,8 @@ stands anywhere else.  Terms above a threshold are generalised to a placeholder,
 terms that all but equal the value are removed.
 
 A term counts as seen with a value once for each different surrounding, so copies
-of one passage are one observation, and ``min_contexts`` of them are needed.
+of one passage are one observation, and ``min_contexts`` of them are needed.  How
+often terms and values occur, alone and together, is counted in different texts.
 
 Everything is a DataFrame expression.  Only terms seen often enough with a value
 are counted in the corpus, by a join before the count; spans of terms are attached
@@ -111,7 +112,7 @@ def _terms(text: Column) -> Column:
 
 
 def _seen_together(found: DataFrame) -> DataFrame:
-    """(term, value, surrounding) for the words around every span of ``found``."""
+    """(term, value, surrounding, doc) for the words around every span of ``found``."""
     s = found.select("text", F.explode("_spans").alias("s"))
     left = F.substring(F.col("text"), F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1,
                        F.least(F.col("s.start"), F.lit(CONTEXT_CHARS)))
@@ -120,9 +121,9 @@ def _seen_together(found: DataFrame) -> DataFrame:
     before = F.slice(F.reverse(_terms(F.regexp_replace(left, r"^\S{0,100}\s", ""))), 1,
                      CONTEXT_WORDS)
     after = F.slice(_terms(F.regexp_replace(right, r"\s\S{0,100}$", "")), 1, CONTEXT_WORDS)
-    around = s.select(F.col("s.found").alias("value"), before.alias("b"), after.alias("a"))
+    around = s.select(F.xxhash64("text").alias("doc"), F.col("s.found").alias("value"), before.alias("b"), after.alias("a"))
     return around.select(F.explode(F.array_distinct(F.concat("b", "a"))).alias("term"), "value",
-                         F.xxhash64("b", "a").alias("surrounding"))
+                         F.xxhash64("b", "a").alias("surrounding"), "doc")
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, min_contexts: int = 3,
@@ -132,20 +133,22 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_contexts: int = 3,
     ``docs`` is the corpus, ``found`` its rows with spans.
     """
     together = stored(
-        _seen_together(found).distinct().groupBy("term", "value")
-        .agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_contexts),
-        "pii_terms")
+        _seen_together(found).groupBy("term", "value")
+        .agg(F.count_distinct("surrounding").alias("contexts"),
+             F.count_distinct("doc").alias("both"))
+        .where(F.col("contexts") >= min_contexts), "pii_terms")
     if together.isEmpty():
         return together.select("term", F.lit(1.0).alias("disclosure"))
-    words = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    doc = F.xxhash64("text").alias("doc")
+    words = docs.select(doc, F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     with_term = (words.join(together.select("term").distinct(), "term", "left_semi")
-                 .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    with_value = (found.select(F.explode(F.array_distinct(F.transform(
+                 .groupBy("term").agg(F.count_distinct("doc").alias("with_term")))
+    with_value = (found.select(doc, F.explode(F.array_distinct(F.transform(
         "_spans", lambda s: s["found"]))).alias("value"))
-        .groupBy("value").agg(F.count(F.lit(1)).alias("with_value")))
-    n = float(docs.count())
+        .groupBy("value").agg(F.count_distinct("doc").alias("with_value")))
+    n = float(docs.select(doc).distinct().count())
     information = F.log(F.lit(n) / F.col("with_value"))
-    shared = F.log(F.lit(n) * F.least("both", "with_term", "with_value")
+    shared = F.log(F.lit(n) * F.col("both")
                    / (F.col("with_term") * F.col("with_value")))
     return stored(together.join(with_term, "term").join(with_value, "value")
                   .where(information > 0)

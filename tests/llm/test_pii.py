@@ -70,6 +70,15 @@ def test_a_term_that_only_stands_with_a_value_discloses_it(spark):
     assert clean[0] == "w0 v0 [TERM] writes from [EMAIL] on w50 v50"
 
 
+def test_copies_do_not_hide_a_disclosing_term(spark):
+    # Made-up name and number, in three texts of which there are twenty copies each.
+    texts = [f"w{i} Quentin answers from desk{i} +1 555 010 7713 from v{i} on" for i in range(3)]
+    other = [f"nobody answers calls from here {i} {i * 7} on" for i in range(300)]
+    docs = documents(spark, texts * 20 + other)
+    clean = {r.text for r in pii.sanitise(docs).where("text LIKE 'w%'").collect()}
+    assert clean == {f"w{i}  answers from desk{i} [PHONE] from v{i} on" for i in range(3)}
+
+
 def test_nothing(spark):
     assert pii.find(empty(spark)).count() == 0
     assert pii.sanitise(empty(spark)).count() == 0
