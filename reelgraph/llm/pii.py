@@ -117,10 +117,13 @@ def _seen_together(found: DataFrame) -> DataFrame:
     left = F.substring(F.col("text"), F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1,
                        F.least(F.col("s.start"), F.lit(CONTEXT_CHARS)))
     right = F.substring(F.col("text"), F.col("s.end") + 1, F.lit(CONTEXT_CHARS))
-    # The word cut off at the far edge is left out.
-    before = F.slice(F.reverse(_terms(F.regexp_replace(left, r"^\S{0,100}\s", ""))), 1,
-                     CONTEXT_WORDS)
-    after = F.slice(_terms(F.regexp_replace(right, r"\s\S{0,100}$", "")), 1, CONTEXT_WORDS)
+    # Where the text goes on, the word at the far edge may be cut off and is left out.
+    left = F.when(F.col("s.start") > CONTEXT_CHARS, F.regexp_replace(
+        left, r"^\S{0,100}\s", "")).otherwise(left)
+    right = F.when(F.length("text") > F.col("s.end") + CONTEXT_CHARS, F.regexp_replace(
+        right, r"\s\S{0,100}$", "")).otherwise(right)
+    before = F.slice(F.reverse(_terms(left)), 1, CONTEXT_WORDS)
+    after = F.slice(_terms(right), 1, CONTEXT_WORDS)
     around = s.select(F.xxhash64("text").alias("doc"), F.col("s.found").alias("value"), before.alias("b"), after.alias("a"))
     return around.select(F.explode(F.array_distinct(F.concat("b", "a"))).alias("term"), "value",
                          F.xxhash64("b", "a").alias("surrounding"), "doc")

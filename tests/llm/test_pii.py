@@ -79,6 +79,17 @@ def test_copies_do_not_hide_a_disclosing_term(spark):
     assert clean == {f"w{i}  answers from desk{i} [PHONE] from v{i} on" for i in range(3)}
 
 
+def test_names_at_the_edge_of_a_text(spark):
+    # Made-up names and numbers.
+    texts = ([f"Smith: +1 555 010 7713 room{i} here now" for i in range(3)]
+             + [f"now here room{i} +1 555 010 8824 Jones" for i in range(3)])
+    other = [f"nobody here now room{i % 3} {i} {i * 7}" for i in range(300)]
+    clean = {r.doc_id: r.text for r in pii.sanitise(documents(spark, texts + other)).collect()}
+    assert [clean[i] for i in range(6)] == (
+        [f": [PHONE] room{i} here now" for i in range(3)]
+        + [f"now here room{i} [PHONE] " for i in range(3)])
+
+
 def test_nothing(spark):
     assert pii.find(empty(spark)).count() == 0
     assert pii.sanitise(empty(spark)).count() == 0
