@@ -10,6 +10,7 @@ terms that all but equal the value are removed.
 A term counts as seen with a value once for each different surrounding, so copies
 of one passage are one observation, and ``min_contexts`` of them are needed.  How
 often terms and values occur, alone and together, is counted in different texts.
+Values are compared without their spelling: numbers by digits, addresses in lower case.
 
 Everything is a DataFrame expression.  Only terms seen often enough with a value
 are counted in the corpus, by a join before the count; spans of terms are attached
@@ -111,6 +112,12 @@ def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), NOT_TERM), lambda w: F.length(w) > 2)
 
 
+def _value(s: Column) -> Column:
+    """What a span says, however it is spelt."""
+    return (F.when(s["kind"] == KINDS.index("email"), F.lower(s["found"]))
+            .when(s["kind"] == KINDS.index("ip"), s["found"]).otherwise(_digits(s["found"])))
+
+
 def _seen_together(found: DataFrame) -> DataFrame:
     """(term, value, surrounding, doc) for the words around every span of ``found``."""
     s = found.select("text", F.explode("_spans").alias("s"))
@@ -124,7 +131,7 @@ def _seen_together(found: DataFrame) -> DataFrame:
         right, r"\s\S{0,100}$", "")).otherwise(right)
     before = F.slice(F.reverse(_terms(left)), 1, CONTEXT_WORDS)
     after = F.slice(_terms(right), 1, CONTEXT_WORDS)
-    around = s.select(F.xxhash64("text").alias("doc"), F.col("s.found").alias("value"), before.alias("b"), after.alias("a"))
+    around = s.select(F.xxhash64("text").alias("doc"), _value(F.col("s")).alias("value"), before.alias("b"), after.alias("a"))
     return around.select(F.explode(F.array_distinct(F.concat("b", "a"))).alias("term"), "value",
                          F.xxhash64("b", "a").alias("surrounding"), "doc")
 
@@ -147,7 +154,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_contexts: int = 3,
     with_term = (words.join(together.select("term").distinct(), "term", "left_semi")
                  .groupBy("term").agg(F.count_distinct("doc").alias("with_term")))
     with_value = (found.select(doc, F.explode(F.array_distinct(F.transform(
-        "_spans", lambda s: s["found"]))).alias("value"))
+        "_spans", _value))).alias("value"))
         .groupBy("value").agg(F.count_distinct("doc").alias("with_value")))
     n = float(docs.select(doc).distinct().count())
     information = F.log(F.lit(n) / F.col("with_value"))

@@ -90,6 +90,16 @@ def test_names_at_the_edge_of_a_text(spark):
         + [f"now here room{i} [PHONE] " for i in range(3)])
 
 
+def test_spellings_of_a_value_are_one_value(spark):
+    # Made-up name and number.
+    texts = ["one Quentin desk1 +1 (055) 501-7713 here", "two Quentin desk2 +10555017713 here",
+             "three Quentin desk3 +1 055 501 7713 here"]
+    other = [f"nobody here one two three desk{i % 4} {i} {i * 7}" for i in range(300)]
+    clean = {r.doc_id: r.text for r in pii.sanitise(documents(spark, texts + other)).collect()}
+    assert [clean[i] for i in range(3)] == [
+        "one  desk1 [PHONE] here", "two  desk2 [PHONE] here", "three  desk3 [PHONE] here"]
+
+
 def test_nothing(spark):
     assert pii.find(empty(spark)).count() == 0
     assert pii.sanitise(empty(spark)).count() == 0
