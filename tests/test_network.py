@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from reelgraph import jobs
+from reelgraph.operators.network import label_propagation
 from reelgraph.plans import estimates, network
 from reelgraph.sources.tables import (CREDITS_SCHEMA, MOVIES_SCHEMA, PERSONS_SCHEMA,
                                       Graph, read_graph)
@@ -164,6 +165,16 @@ def test_communities_recover_planted_groups(spark):
     assert got[11] == 11
 
 
+def test_labels_travel_until_they_settle(spark):
+    nodes = spark.range(14).withColumnRenamed("id", "node_id")
+    edges = spark.createDataFrame([(i, i + 1, 1.0) for i in range(13)],
+                                  "node_a bigint, node_b bigint, weight double")
+    got = dict(map(tuple, label_propagation(nodes, edges).collect()))
+    for i in range(14):
+        around = [got[j] for j in (i - 1, i + 1) if j in got]
+        assert got[i] == min(around, key=lambda label: (-around.count(label), label))
+
+
 def test_components_and_triangles_on_planted_groups(spark):
     g = _clique_graph(spark)
     comp = {r["node_id"]: (r["component"], r["size"])
