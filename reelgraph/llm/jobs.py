@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..settings import apply_recommended, work_dir
-from . import (extraction, languages, mixing, neighbours, packing, pii, quality, simhash, urls,
+from . import (bestfit, extraction, languages, mixing, neighbours, packing, pii, quality, simhash, urls,
                warc)
 
 
@@ -48,6 +48,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
         "ordinal"))
 
 
+def whole_document_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's tokens stand in as few sequences as possible."""
+    pieces = bestfit.cut_documents(_table(spark, root, "documents"), bestfit.default_tokenizer())
+    return bestfit.place_pieces(pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "task", "ordinal"))
+
+
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds personal data or terms that disclose it."""
     found = pii.find(_table(spark, root, "documents").select("doc_id", "text"))
