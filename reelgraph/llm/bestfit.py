@@ -22,7 +22,6 @@ documents, whatever their names, are not read.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -33,58 +32,52 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from ..settings import stored
 
-CACHED, CACHED_LENGTH = 250_000, 40
-#: A word with the white space before it.  Byte-level tokenizers never join a word to
-#: white space after it, so a text's ids are those of these units in turn.
-UNIT = re.compile(r"\s*\S+|\s+\Z")
-#: White space for Python, but not for tokenizers.
-UNLIKE = re.compile("[\x1c-\x1f]")
-#: How byte-level tokenizers split ASCII text, and the letters that stand for its
-#: blanks and control characters.
-ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+"
-                         r"|\s+(?!\S)|\s+")
-ASCII_MARKS = {**{b: 256 + b for b in range(33)}, 127: 289}
+#: How byte-level tokenizers split a text before they merge bytes to tokens.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class UnitCache(dict):
-    """Token ids (little-endian unsigned 32-bit) by unit, worked out when first needed."""
+def _letter_bytes() -> dict[str, int]:
+    """The byte behind each letter of a byte-level vocabulary: visible characters stand
+    for themselves, the other bytes, in order, for those from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+class ByteTokenizer:
+    """Token ids (little-endian unsigned 32-bit) of whole texts by a byte-level tokenizer.
+
+    The file's vocabulary numbers tokens in the order of their merges, which is all that
+    the faster of the two libraries needs.  Texts that it can't split, such as a million
+    blanks in a row, go through the file's own steps.
+    """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts: dict[str, bytes] = {}
-
-    def _part(self, part: str) -> bytes:
-        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(part)]).tobytes()
-        if len(part) <= CACHED_LENGTH and len(self.parts) < CACHED:
-            self.parts[part] = ids
-        return ids
-
-    def __missing__(self, unit: str) -> bytes:
-        if unit.isascii():
-            parts = [p.translate(ASCII_MARKS) for p in ASCII_PARTS.findall(unit)]
-        else:
-            parts = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(unit)]
-        ids = b"".join([self.parts.get(p) or self._part(p) for p in parts])
-        if len(unit) <= CACHED_LENGTH and len(self) < CACHED:
-            self[unit] = ids
-        return ids
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        letters = _letter_bytes()
+        ranks = {bytes(map(letters.__getitem__, token)): i
+                 for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()
+                 if token not in special}
+        self.fast = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: str) -> bytes:
-        if UNLIKE.search(text) or any(s in text for s in self.special):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self.__getitem__, UNIT.findall(text)))
+        try:
+            ids = self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
 
 @cache
-def unit_cache(path: str) -> UnitCache:
-    """One cache for all tasks that a worker process runs."""
-    return UnitCache(path)
+def tokenizer(path: str) -> ByteTokenizer:
+    """One tokenizer for all tasks that a worker process runs."""
+    return ByteTokenizer(path)
 
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
@@ -109,11 +102,11 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
     end = np.array([end_id], "<u4").tobytes()
 
     def rows(batches):
-        units, task, made = unit_cache(tokenizer_path), TaskContext.get().partitionId(), Counter()
+        encode, task, made = tokenizer(tokenizer_path).ids, TaskContext.get().partitionId(), Counter()
         out, size = [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = units.ids(text.as_py() or "") + end
+                ids = encode(text.as_py() or "") + end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):

@@ -12,13 +12,15 @@ of one passage are one observation, and ``min_contexts`` of them are needed.  Ho
 often terms and values occur, alone and together, is counted in different texts.
 Values are compared without their spelling: numbers by digits, addresses in lower case.
 
-Everything is a DataFrame expression.  Only terms seen often enough with a value
-are counted in the corpus, by a join before the count; spans of terms are attached
-by a key of the row, spans of patterns need no join at all.
-
-Edge cases: a null text is an empty one and stays null when sanitised.  Null or
-repeated ids do no harm: rows are told apart by id and text together, and equal
-rows share their spans.  An empty table gives an empty result.
+Everything is a DataFrame expression.  All terms of the corpus are counted, with sums
+that begin before the shuffle, and candidates then look up their counts.  Texts are
+never shuffled for that.  They are joined only to the few texts that hold disclosing
+terms.
+
+Edge cases: a null text is an empty one and stays null when sanitised.  Spans depend on
+the text alone, so null or repeated ids and repeated rows do no harm.  Texts of any
+length are searched whole.  An empty table gives an empty result.  Other columns,
+whatever their names, are kept; one named ``_spans`` is replaced where spans are returned.
 """
 
 from __future__ import annotations
@@ -45,6 +47,7 @@ IP_PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 SPAN = "struct<start:int,kind:int,end:int,found:string>"
 #: Characters on either side of a value, and the words of them nearest to it.
 CONTEXT_CHARS, CONTEXT_WORDS = 100, 5
+BLOCK = 256
 NOT_TERM = r"[^\p{L}\p{N}]+"
 
 
@@ -70,20 +73,33 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
-def _located(text: Column, pattern: Column, hits: Column, kind: int) -> Column:
-    """Spans of ``hits``, all matches of ``pattern``: what lies between them is
-    what splitting at the pattern leaves, so lengths add up to places."""
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("out"))
+def _running_sums(lengths: Column) -> Column:
+    """The sums of the first one, two, ... of ``lengths``.
+
+    Adding to an array copies it, so long arrays are summed in blocks first.
+    """
+    none = F.array().cast("array<int>")
+
+    def simple(xs):
+        return F.aggregate(xs, none, lambda acc, x: F.array_append(
+            acc, x + F.coalesce(F.get(acc, F.size(acc) - 1), F.lit(0))))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / BLOCK).cast("int")),
+                         lambda b: simple(F.slice(lengths, b * BLOCK + 1, F.lit(BLOCK))))
+    before = simple(F.transform(blocks, lambda b: F.element_at(b, -1)))
+    return F.flatten(F.transform(blocks, lambda b, i: F.transform(
+        b, lambda x: x + F.coalesce(F.get(before, i - 1), F.lit(0)))))
 
-    def add(acc, x):
-        at = acc["at"] + F.length(x["gap"])
-        end = at + F.length(x["hit"])
-        return F.struct(end.alias("at"), F.array_append(acc["out"], F.struct(
-            at.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-            x["hit"].alias("found"))).cast(f"array<{SPAN}>").alias("out"))
 
-    return F.aggregate(F.slice(pairs, 1, F.size(hits)), start, add, lambda acc: acc["out"])
+def _located(text: Column, pattern: Column, hits: Column, kind: int,
+             found: Column | None = None) -> Column:
+    """Spans of ``hits``, one or more, all matches of ``pattern``: what lies between them
+    is what splitting at the pattern leaves, so lengths add up to places."""
+    gaps = F.split(text, pattern, -1)
+    ends = _running_sums(F.transform(hits, lambda h, i: F.length(h) + F.length(F.get(gaps, i))))
+    return F.transform(F.arrays_zip(hits.alias("hit"), ends.alias("end")), lambda x: F.struct(
+        (x["end"] - F.length(x["hit"])).alias("start"), F.lit(kind).alias("kind"),
+        x["end"].alias("end"), (x["hit"] if found is None else found).alias("found")))
 
 
 def _valid_spans(text: Column, kind: str, pattern: str) -> Column:
@@ -109,7 +125,7 @@ def with_spans(docs: DataFrame) -> DataFrame:
 
 
 def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), NOT_TERM), lambda w: F.length(w) > 2)
+    return F.filter(F.split(F.lower(text), NOT_TERM), lambda w: w != "")
 
 
 def _value(s: Column) -> Column:
@@ -131,7 +147,8 @@ def _seen_together(found: DataFrame) -> DataFrame:
         right, r"\s\S{0,100}$", "")).otherwise(right)
     before = F.slice(F.reverse(_terms(left)), 1, CONTEXT_WORDS)
     after = F.slice(_terms(right), 1, CONTEXT_WORDS)
-    around = s.select(F.xxhash64("text").alias("doc"), _value(F.col("s")).alias("value"), before.alias("b"), after.alias("a"))
+    around = s.select(F.xxhash64("text").alias("doc"), _value(F.col("s")).alias("value"),
+                      before.alias("b"), after.alias("a"))
     return around.select(F.explode(F.array_distinct(F.concat("b", "a"))).alias("term"), "value",
                          F.xxhash64("b", "a").alias("surrounding"), "doc")
 
@@ -150,13 +167,17 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_contexts: int = 3,
     if together.isEmpty():
         return together.select("term", F.lit(1.0).alias("disclosure"))
     doc = F.xxhash64("text").alias("doc")
-    words = docs.select(doc, F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    with_term = (words.join(together.select("term").distinct(), "term", "left_semi")
-                 .groupBy("term").agg(F.count_distinct("doc").alias("with_term")))
+    texts = stored(docs.groupBy(doc).agg(F.count(F.lit(1)).alias("copies")), "pii_texts")
+    copied = stored(texts.where(F.col("copies") > 1), "pii_copied")
+    # Each copy counts as its share of one text.
+    words = (docs.select(doc, _terms(F.col("text")).alias("terms")).join(copied, "doc", "left")
+             .select("copies", F.explode(F.array_distinct("terms")).alias("term")))
+    with_term = words.groupBy("term").agg(F.round(F.sum(
+        F.lit(1.0) / F.coalesce("copies", F.lit(1)))).alias("with_term"))
     with_value = (found.select(doc, F.explode(F.array_distinct(F.transform(
         "_spans", _value))).alias("value"))
         .groupBy("value").agg(F.count_distinct("doc").alias("with_value")))
-    n = float(docs.select(doc).distinct().count())
+    n = float(texts.count())
     information = F.log(F.lit(n) / F.col("with_value"))
     shared = F.log(F.lit(n) * F.col("both")
                    / (F.col("with_term") * F.col("with_value")))
@@ -170,43 +191,52 @@ def _quoted(term: Column) -> Column:
     return F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])"), term, F.lit(r"(?![\p{L}\p{N}])"))
 
 
-def _row_key() -> Column:
-    return F.xxhash64("doc_id", "text")
+def _holders(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(_key, _held): the disclosing terms of each text that holds any."""
+    words = docs.select(F.xxhash64("text").alias("_key"),
+                        F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    return stored(words.join(terms, "term").groupBy("_key").agg(
+        F.collect_set(F.struct("term", "disclosure")).alias("_held")), "pii_holders")
 
 
-def _term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(_key, _added): where the rows that hold disclosing terms hold them."""
-    keyed = docs.select("text", _row_key().alias("_key")).dropDuplicates(["_key"])
-    held = keyed.select("*", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    held = held.join(terms, "term")
-    pattern = _quoted(F.col("term"))
-    hits = held.select("_key", "text", "disclosure", pattern.alias("p"), F.regexp_extract_all(
-        "text", pattern, F.lit(0)).alias("hits"))
-    spans = F.transform(
-        _located(F.col("text"), F.col("p"), F.col("hits"), KINDS.index("term")),
-        lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"),
-                           s["end"].alias("end"), F.col("disclosure").cast("string")
-                           .alias("found")))
-    return (hits.select("_key", F.explode(spans).alias("s")).groupBy("_key")
-            .agg(F.collect_list("s").alias("_added")))
+def _term_spans(text: Column, held: Column) -> Column:
+    """Where ``text`` holds each of the ``held`` terms."""
+    def spans(term):
+        pattern = _quoted(term["term"])
+        hits = F.regexp_extract_all(text, pattern, F.lit(0))
+        return F.when(F.size(hits) > 0, _located(
+            text, pattern, hits, KINDS.index("term"), term["disclosure"].cast("string")))
 
+    none = F.array().cast(f"array<{SPAN}>")
+    return F.coalesce(F.flatten(F.transform(held, lambda t: F.coalesce(spans(t), none))), none)
 
-def find(docs: DataFrame, **options) -> DataFrame:
-    """``docs(doc_id, text, ...)`` with ``_spans``: patterns' and terms' spans.
 
-    Options are those of :func:`disclosing_terms`.  A term's ``found`` holds how
-    much it discloses.
-    """
-    spotted = with_spans(docs)
+def _find(docs: DataFrame, **options) -> DataFrame:
+    """(_row, text, _spans) with the other columns of ``docs`` in ``_row``."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    spotted = with_spans(docs.select("text", F.struct(F.lit(0), *others).alias("_row")))
     found = stored(spotted.where(F.size("_spans") > 0).select("text", "_spans"), "pii_found")
     terms = disclosing_terms(docs.select("text"), found, **options)
     if terms.isEmpty():
         return spotted
-    added = _term_spans(docs, terms)
-    both = spotted.select("*", _row_key().alias("_key")).join(added, "_key", "left")
-    spans = F.array_sort(F.concat("_spans", F.coalesce(
-        "_added", F.array().cast(f"array<{SPAN}>"))))
-    return both.select(*[F.col(f"`{c}`") for c in docs.columns], spans.alias("_spans"))
+    holders = _holders(docs, terms)
+    return (spotted.withColumn("_key", F.xxhash64("text")).join(holders, "_key", "left")
+            .select("_row", "text", F.array_sort(F.concat(
+                "_spans", _term_spans(F.col("text"), F.col("_held")))).alias("_spans")))
+
+
+def _unpacked(docs: DataFrame, text: Column) -> list[Column]:
+    return [(text if c == "text" else F.col("_row")[c]).alias(c) for c in docs.columns]
+
+
+def find(docs: DataFrame, **options) -> DataFrame:
+    """``docs(text, ...)`` with ``_spans``: patterns' and terms' spans.
+
+    Options are those of :func:`disclosing_terms`.  A term's ``found`` holds how
+    much it discloses.
+    """
+    docs = docs.drop("_spans")
+    return _find(docs, **options).select(*_unpacked(docs, F.col("text")), "_spans")
 
 
 def sanitise(docs: DataFrame, remove_at: float = 0.97, **options) -> DataFrame:
@@ -231,10 +261,8 @@ def sanitise(docs: DataFrame, remove_at: float = 0.97, **options) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     clean = F.aggregate("_spans", start, step, lambda acc: F.concat(
         F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
-    found = find(docs, **options)
-    return found.select(*[
-        F.when(F.size("_spans") > 0, clean).otherwise(text).alias("text") if c == "text"
-        else F.col(f"`{c}`") for c in docs.columns])
+    clean = F.when(F.size("_spans") > 0, clean).otherwise(text)
+    return _find(docs, **options).select(*_unpacked(docs, clean))
 
 
 def written(spans: Column) -> Column:

@@ -26,7 +26,7 @@ def documents(spark, texts=TEXTS, extra=True):
     df = spark.createDataFrame(
         rows, "doc_id bigint, text string, source string, size int")
     if extra:
-        df = df.selectExpr("*", "text AS ids", "1 AS start", "'x' AS threshold", "0 AS _spans_",
+        df = df.selectExpr("*", "text AS ids", "1 AS start", "'x' AS threshold", "0 AS _spans", "1 AS _key", "2 AS _row",
                            "doc_id AS component_id", "'en' AS lang", "2 AS kept")
     return df.repartition(3)
 

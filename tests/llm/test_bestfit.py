@@ -97,7 +97,7 @@ def test_large_corpora_leave_little_room():
 
 
 def test_odd_documents_keep_every_token(spark):
-    texts = [*TEXTS, "a  b\n\n c \t\x1f d　e\xa0 f\n", " <|endoftext|> x", "I'll 12ab\r\n ß́ "]
+    texts = [*TEXTS, "a  b\n\n c \t\x1f d　e\xa0 f\n", " <|endoftext|> x", "I'll 12ab\r\n ß́ ", " " * 1_000_000 + "x"]
     docs = documents(spark, texts)
     path = bestfit.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)

@@ -1,7 +1,11 @@
 """Spans against the plain patterns, and what disclosing terms are."""
 
+import math
+import random
 import re
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelgraph.llm import pii
@@ -58,7 +62,7 @@ def test_a_term_that_only_stands_with_a_value_discloses_it(spark):
     with_name = [f"w{i} v{i} Quentin writes from q@example.org on w{i + 50} v{i + 50}"
                  for i in range(6)]
     copies = ["once upon Ramona told r@example.org about it"] * 9
-    other = [f"nobody writes anything from here {i} {i * 7}" for i in range(300)]
+    other = [f"nobody writes anything from here on {i} {i * 7}" for i in range(300)]
     docs = documents(spark, with_name + copies + other + ["and quentin left alone"])
     rows = {r.doc_id: r for r in pii.find(docs).select(
         "doc_id", "text", pii.written(F.col("_spans")).alias("s")).collect()}
@@ -100,6 +104,64 @@ def test_spellings_of_a_value_are_one_value(spark):
         "one  desk1 [PHONE] here", "two  desk2 [PHONE] here", "three  desk3 [PHONE] here"]
 
 
+def test_short_names_disclose_too(spark):
+    # Made-up name and number.
+    texts = [f"w{i} Li answers +1 555 010 7713 from v{i} on" for i in range(3)]
+    other = [f"nobody answers from here on {i} {i * 7}" for i in range(300)]
+    clean = {r.doc_id: r.text for r in pii.sanitise(documents(spark, texts + other)).collect()}
+    assert [clean[i] for i in range(3)] == [f"w{i}  answers [PHONE] from v{i} on" for i in range(3)]
+
+
+def measured(texts, min_contexts=3):
+    """{term: disclosure} of all terms, counted text by text."""
+    texts = {t for t in texts}
+    around, holding, with_value = defaultdict(set), defaultdict(set), defaultdict(set)
+    for t in texts:
+        for term in set(re.findall(r"\w+", t.lower())):
+            holding[term].add(t)
+        for m in re.finditer(PLAIN["email"], t):
+            before = re.findall(r"\w+", t[:m.start()].lower())[::-1][:5]
+            after = re.findall(r"\w+", t[m.end():].lower())[:5]
+            with_value[m[0]].add(t)
+            for term in {*before, *after}:
+                around[term, m[0]].add((tuple(before), tuple(after), t))
+    found = {}
+    for (term, value), seen in around.items():
+        if len({s[:2] for s in seen}) >= min_contexts and len(with_value[value]) < len(texts):
+            both, rare = len({s[2] for s in seen}), len(texts) / len(with_value[value])
+            told = math.log(rare * both / len(holding[term])) / math.log(rare)
+            found[term] = max(found.get(term, -9), told)
+    return found
+
+
+def test_disclosure_equals_counting_text_by_text(spark):
+    # Made-up words and addresses.
+    rng = random.Random(5)
+    words = [f"{a}{b}" for a in "abcdefgh" for b in "uvwxyz"]
+    texts = []
+    for _ in range(400):
+        who = rng.randrange(12)
+        text = rng.choices(words, k=6)
+        if rng.random() < 0.4:
+            text[2:2] = [words[who], f"{words[who]}@example.org"]
+        texts += [" ".join(text)] * rng.choice([1, 1, 1, 4])
+    docs = documents(spark, texts, extra=False).select("text")
+    found = pii.with_spans(docs)
+    got = {r.term: r.disclosure for r in pii.disclosing_terms(
+        docs, found, generalise_at=0.5).collect()}
+    want = {t: d for t, d in measured(texts).items() if d >= 0.5}
+    assert len(want) >= 5
+    assert got == pytest.approx(want)
+
+
+def test_places_after_many_values(spark):
+    # Made-up addresses.
+    text = " ".join(f"x{'y' * (i % 7)} a{i}@b.example" for i in range(1500))
+    row = pii.with_spans(spark.createDataFrame([(text,)], "text string")).select(
+        pii.written(F.col("_spans"))).first()
+    assert row[0] == plain_spans(text)
+
+
 def test_nothing(spark):
     assert pii.find(empty(spark)).count() == 0
     assert pii.sanitise(empty(spark)).count() == 0
