@@ -25,6 +25,8 @@ whatever their names, are kept; one named ``_spans`` is replaced where spans are
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +75,11 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, for a value that inner functions would else work out at every call."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _running_sums(lengths: Column) -> Column:
     """The sums of the first one, two, ... of ``lengths``.
 
@@ -84,19 +91,26 @@ def _running_sums(lengths: Column) -> Column:
         return F.aggregate(xs, none, lambda acc, x: F.array_append(
             acc, x + F.coalesce(F.get(acc, F.size(acc) - 1), F.lit(0))))
 
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / BLOCK).cast("int")),
-                         lambda b: simple(F.slice(lengths, b * BLOCK + 1, F.lit(BLOCK))))
-    before = simple(F.transform(blocks, lambda b: F.element_at(b, -1)))
-    return F.flatten(F.transform(blocks, lambda b, i: F.transform(
-        b, lambda x: x + F.coalesce(F.get(before, i - 1), F.lit(0)))))
+    def in_blocks(xs):
+        starts = F.sequence(F.lit(0), F.floor((F.size(xs) - 1) / BLOCK).cast("int"))
+        return F.transform(starts, lambda b: simple(F.slice(xs, b * BLOCK + 1, F.lit(BLOCK))))
+
+    def joined(blocks):
+        totals = simple(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        return _once(totals, lambda before: F.flatten(F.transform(
+            blocks, lambda b, i: F.transform(
+                b, lambda x: x + F.coalesce(F.get(before, i - 1), F.lit(0))))))
+
+    return _once(_once(lengths, in_blocks), joined)
 
 
 def _located(text: Column, pattern: Column, hits: Column, kind: int,
              found: Column | None = None) -> Column:
     """Spans of ``hits``, one or more, all matches of ``pattern``: what lies between them
     is what splitting at the pattern leaves, so lengths add up to places."""
-    gaps = F.split(text, pattern, -1)
-    ends = _running_sums(F.transform(hits, lambda h, i: F.length(h) + F.length(F.get(gaps, i))))
+    lengths = F.zip_with(hits, F.split(text, pattern, -1),
+                         lambda hit, gap: F.coalesce(F.length(hit), F.lit(0)) + F.length(gap))
+    ends = F.slice(_running_sums(lengths), 1, F.size(hits))
     return F.transform(F.arrays_zip(hits.alias("hit"), ends.alias("end")), lambda x: F.struct(
         (x["end"] - F.length(x["hit"])).alias("start"), F.lit(kind).alias("kind"),
         x["end"].alias("end"), (x["hit"] if found is None else found).alias("found")))
@@ -203,9 +217,9 @@ def _term_spans(text: Column, held: Column) -> Column:
     """Where ``text`` holds each of the ``held`` terms."""
     def spans(term):
         pattern = _quoted(term["term"])
-        hits = F.regexp_extract_all(text, pattern, F.lit(0))
-        return F.when(F.size(hits) > 0, _located(
-            text, pattern, hits, KINDS.index("term"), term["disclosure"].cast("string")))
+        return _once(F.regexp_extract_all(text, pattern, F.lit(0)), lambda hits: F.when(
+            F.size(hits) > 0, _located(text, pattern, hits, KINDS.index("term"),
+                                       term["disclosure"].cast("string"))))
 
     none = F.array().cast(f"array<{SPAN}>")
     return F.coalesce(F.flatten(F.transform(held, lambda t: F.coalesce(spans(t), none))), none)
