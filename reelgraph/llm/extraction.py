@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from . import labelled_pages
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>?"""
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
     r"""|<[!?/][^>]*+>?""", re.S)
 NAMED = re.compile(r"""(?:^|\s)(class|id|role|data-main|data-not)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""",
                    re.I)
@@ -40,6 +40,9 @@ RAW = {"script", "style", "title", "textarea", "iframe", "noembed", "noframes",
 #: Elements that stand in a line of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt "
              "ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements whose borders part blocks of text, with those of TAG_GROUPS.
+BLOCKS = set("address br caption center col colgroup dd details dir div figcaption figure head hgroup "
+             "hr optgroup search section summary tfoot title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: A start tag on the left ends an open element on the right, up to the container.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
@@ -60,16 +63,18 @@ ASIDE_WORDS = set(
     "promo recommended related reply replies search share sharing sidebar signup social sponsor "
     "sponsored subscribe tags toolbar topbar widget".split())
 MAIN_WORDS = set("article body content entry main post story text".split())
+BLOCKS |= set().union(*TAG_GROUPS)
 N_FEATURES = len(TAG_GROUPS) + 7
 
 
 class Page:
-    """The block elements of one page and the runs of text between their borders."""
+    """The elements of one page, but for those that only style text, and its runs of text:
+    each with its element and whether a block's border stands before it."""
 
     def __init__(self, source: str):
         self.parent, self.tag, self.marks = [-1], [""], [0]
         self.chars, self.linked, self.stops = [0], [0], [0]
-        self.runs: list[tuple[int, list[str]]] = []
+        self.runs: list[tuple[int, bool, str]] = []
         self.labels: list[int] = [0]
         self._read(source)
 
@@ -91,7 +96,7 @@ class Page:
         return len(self.parent) - 1
 
     def _read(self, source: str) -> None:
-        stack, opened, links, at, fresh = [0], Counter(), 0, 0, True
+        stack, opened, links, at, border = [0], Counter(), 0, 0, True
 
         def close() -> None:
             opened[self.tag[stack.pop()]] -= 1
@@ -103,10 +108,8 @@ class Page:
                 piece = source[at:begin]
                 piece = html.unescape(piece) if "&" in piece else piece
                 node = stack[-1]
-                if fresh:
-                    self.runs.append((node, []))
-                    fresh = False
-                self.runs[-1][1].append(piece)
+                self.runs.append((node, border, piece))
+                border = False
                 size = len(piece)
                 self.chars[node] += size
                 self.linked[node] += size if links else 0
@@ -120,7 +123,7 @@ class Page:
             if tag in INLINE:
                 links = max(0, links + (-1 if token[1] else 1)) if tag == "a" else links
                 continue
-            fresh = True
+            border |= tag in BLOCKS
             if token[1]:
                 if opened[tag]:
                     while self.tag[stack[-1]] != tag:
@@ -130,9 +133,10 @@ class Page:
                 end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(source, at)
                 at = end.end() if end else len(source)
             elif tag not in VOID:
-                links = 0
-                if self.tag[stack[-1]] == "p":
-                    close()
+                if tag in BLOCKS:
+                    links = 0
+                    if self.tag[stack[-1]] == "p":
+                        close()
                 ended, container = ENDS.get(tag, ((), ()))
                 if any(opened[t] for t in ended):
                     for i in range(len(stack) - 1, 0, -1):
@@ -146,9 +150,15 @@ class Page:
                 stack.append(self._open(tag, token[3], stack[-1]))
 
     def text(self, content: np.ndarray) -> str:
-        """Runs of the elements that are content, white space turned into one space."""
-        kept = (" ".join("".join(pieces).split()) for node, pieces in self.runs if content[node])
-        return " ".join(k for k in kept if k)
+        """Runs of the elements that are content, white space and borders turned into one
+        space."""
+        kept, apart = [], False
+        for node, border, piece in self.runs:
+            apart |= border
+            if content[node]:
+                kept += [" ", piece] if apart else [piece]
+                apart = False
+        return " ".join("".join(kept).split())
 
 
 GROUP_OF = {tag: i for i, group in enumerate(TAG_GROUPS) for tag in group}

@@ -35,6 +35,31 @@ def test_held_out_pages():
     assert right >= 0.98 * shown
 
 
+def test_layouts_left_out_of_training():
+    """Every layout is judged by a model that has seen none of its pages."""
+    n = len(labelled_pages.LAYOUTS)
+    right = shown = 0
+    for left_out in range(n):
+        model = extraction.fit((s for i, s in enumerate(labelled_pages.pages(2))
+                                if i % n != left_out), steps=300)
+        for source in list(labelled_pages.pages(2, seed=99))[left_out::n]:
+            page = extraction.Page(source)
+            found = extraction.marginals(extraction.Forest([page]), *model)[0][:, 1] > 0.5
+            for chars, label, f in zip(page.chars, page.labels, found):
+                shown += chars * (chars > 3)
+                right += chars * (chars > 3 and bool(label) == f)
+    assert right >= 0.9 * shown, right / shown
+
+
+def test_no_text_is_lost_or_parted():
+    texts = extraction.main_texts([
+        "<article><p title=it's>Hello it's me</p></article>",
+        """<article><p title = "a > b" alt='"' x=>More "words</p></article>""",
+        "<article><p>foo<img src=x>bar<script>no</script>baz<my-word>qux</my-word>, one<br>two"
+        "<picture><img></picture> three.</p></article>"], extraction.trained())
+    assert texts == ["Hello it's me", 'More "words', "foobarbazqux, one two three."]
+
+
 PAGE = """<!DOCTYPE html><html lang="en"><head><title>no</title><style>p{}</style>
 <script>var t="</p>"; no</script></head><body><nav><ul><li><a href="/">no</a></ul></nav><!-- no -->
 <div class="ad">Buy this, no.</div><article><h1>A  title &amp; more</h1><p>One<b>word</b>,
