@@ -21,7 +21,7 @@ one, all languages are null.  Repeated rows get equal results.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +42,15 @@ PRIOR_PAGES = 5.0
 CHUNK = 1 << 22
 
 
-def _grams(text: bytes) -> np.ndarray:
-    """Bucket of each run of four bytes, A-Z lower-cased."""
-    b = np.frombuffer(b" " + text.lower() + b" ", np.uint8).astype(np.uint32)
-    if len(b) < GRAM:
-        return np.zeros(0, np.uint32)
-    h = np.zeros(len(b) - GRAM + 1, np.uint32)
-    for i in range(GRAM):
-        h = h * np.uint32(0x01000193) ^ b[i:len(b) - GRAM + 1 + i]
-    return (h * np.uint32(0x9E3779B1)) >> np.uint32(32 - 14)
+def _grams(text: bytes) -> Iterator[np.ndarray]:
+    """Bucket of each run of four bytes, A-Z lower-cased, ``CHUNK`` runs at a time."""
+    all_bytes = np.frombuffer(b" " + text.lower() + b" ", np.uint8)
+    for at in range(0, len(all_bytes) - GRAM + 1, CHUNK):
+        b = all_bytes[at:at + CHUNK + GRAM - 1].astype(np.uint32)
+        h = np.zeros(len(b) - GRAM + 1, np.uint32)
+        for i in range(GRAM):
+            h = h * np.uint32(0x01000193) ^ b[i:len(b) - GRAM + 1 + i]
+        yield (h * np.uint32(0x9E3779B1)) >> np.uint32(32 - 14)
 
 
 def gram_counts(docs: DataFrame) -> DataFrame:
@@ -62,9 +62,8 @@ def gram_counts(docs: DataFrame) -> DataFrame:
                                   batch.column(1).to_pylist()):
                 if lang not in counts:
                     counts[lang] = np.zeros(BUCKETS, np.int64)
-                text = text.as_py() or b""
-                for at in range(0, len(text), CHUNK):
-                    counts[lang] += np.bincount(_grams(text[at:at + CHUNK]), minlength=BUCKETS)
+                for grams in _grams(text.as_py() or b""):
+                    counts[lang] += np.bincount(grams, minlength=BUCKETS)
         for lang, count in counts.items():
             at = np.flatnonzero(count)
             yield pa.RecordBatch.from_arrays(
@@ -89,9 +88,8 @@ def text_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 
 def text_probabilities(text: str, model: np.ndarray) -> np.ndarray:
     """Each language's probability by the text alone."""
-    data, total, n = text.encode(), np.zeros(len(model)), 0
-    for at in range(0, len(data), CHUNK):
-        grams = _grams(data[at:at + CHUNK])
+    total, n = np.zeros(len(model)), 0
+    for grams in _grams(text.encode()):
         total += model[:, grams].sum(1)
         n += len(grams)
     score = total * ENOUGH / (n + ENOUGH)
@@ -99,7 +97,8 @@ def text_probabilities(text: str, model: np.ndarray) -> np.ndarray:
     return p / p.sum()
 
 
-DECLARED = r"""(?is)^.{0,2000}?<html\b[^>]*?\blang\s*=\s*["']?([a-z]{2,3})"""
+HTML_TAG = r"(?i)<html\b[^>]*"
+DECLARED = r"""(?i)\slang\s*=\s*["']?([a-z]{2,3})"""
 
 
 def _evidence(pages: DataFrame, model: np.ndarray) -> DataFrame:
@@ -117,7 +116,8 @@ def _evidence(pages: DataFrame, model: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:3], pa.array(p, pa.list_(pa.float64()))], names)
 
-    declared = F.lower(F.coalesce(F.regexp_extract("html", DECLARED, 1), F.lit("")))
+    declared = F.lower(F.coalesce(F.regexp_extract(
+        F.regexp_extract("html", HTML_TAG, 0), DECLARED, 1), F.lit("")))
     found = pages.select(F.col("page_id").cast("bigint"), declared.alias("declared"),
                          host_and_path(F.col("url"))[0].alias("host"), "html").mapInArrow(
         rows, "page_id bigint, declared string, host string, p array<double>")
