@@ -17,9 +17,10 @@ Each step is a few grouped aggregates that begin on the map side; a group is nev
 gathered, and what comes out has one row per group.
 
 Edge cases: a null text is an empty one and fails the fixed limits.  Null languages
-and sources are groups of their own.  Sources with few documents are judged
-by all documents of their language, rare languages by all documents; below ``MIN_GROUP`` documents
-in all, only the fixed limits hold.  Repeated rows are judged alike.
+and sources are groups of their own.  Sources with fewer than ``MIN_GROUP`` documents are
+judged by all documents of their language, rare languages by all documents, however many
+there are.  Repeated rows are judged alike.  Texts of any length are measured whole.  Other
+columns, whatever their names, are not read.
 """
 
 from __future__ import annotations
@@ -243,21 +244,20 @@ def robust_models(points: DataFrame, tolerance: float = 0.02) -> DataFrame:
 
 def judge(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, lang, source, the counts, base_failed,
-    distance (null if its group is too small to judge) and kept."""
+    distance (null if all of its group fails the fixed limits) and kept."""
     stats = stored(measured(docs), "quality_statistics")
     grouped = (_grouped(stats.withColumn("base_failed", base_failed()))
                .withColumn("_fit", F.explode("fits"))
                .withColumn("own", F.col("_fit") == F.col("group"))
                .withColumn("group", F.col("_fit")).drop("fits", "_fit"))
     medians = stored(grouped.groupBy("group").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.array(*[F.percentile_approx(a, F.lit(0.5), F.lit(1000)) for a in AXES]).alias("_mid"))
-        .where(F.col("_n") >= MIN_GROUP).drop("_n"), "quality_medians")
+        F.array(*[F.percentile_approx(a, F.lit(0.5), F.lit(1000)) for a in AXES]).alias("_mid")),
+        "quality_medians")
     weight = F.sqrt(F.col("n_words") * STEADY_WORDS / (F.col("n_words") + STEADY_WORDS))
     x = F.array(*[(F.col(a) - F.col("_mid")[i]) * weight for i, a in enumerate(AXES)])
-    points = stored(grouped.join(medians, "group", "left").withColumn("x", x)
+    points = stored(grouped.join(medians, "group").withColumn("x", x)
                     .drop("_mid", *AXES), "quality_points")
-    models = robust_models(points.where(F.col("x")[0].isNotNull() & ~F.col("base_failed"))
+    models = robust_models(points.where(~F.col("base_failed"))
                            .select("group", "x"))
     judged = points.where("own").join(models, "group", "left").withColumn("distance", _distance())
     limit = chi_square_at(1 - REJECTED, len(AXES))

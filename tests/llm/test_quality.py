@@ -68,6 +68,15 @@ def test_small_sources_are_judged_by_their_language(spark):
     assert {r.doc_id for r in found if r.kept} == set(range(400))
 
 
+def test_a_few_documents_are_judged_too(spark):
+    rnd = random.Random(9)
+    rows = [(i, _clean(rnd, "a")) for i in range(40)]
+    rows += [(40, re.sub(" ", "### ", _clean(rnd, "a")))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr(
+        "*", "'a' AS lang", "'x' AS source")
+    assert {r.doc_id for r in quality.judge(docs).collect() if r.kept} == set(range(40))
+
+
 def test_odd_rows_and_nothing(spark):
     rows = quality.judge(documents(spark)).collect()
     assert len(rows) == len(TEXTS) + 3
