@@ -218,20 +218,23 @@ def _block_links(threshold: float):
         copies = table.column("copies").to_numpy()
         block = table.column("block").to_numpy()
         x = _matrix(table.column("v").combine_chunks())
-        linked = x @ x.T >= threshold
+        slices = [slice(at, at + 512) for at in range(0, len(x), 512)]
+        linked = np.empty((len(x), len(x)), bool)
+        for s in slices:
+            linked[s] = x[s] @ x.T >= threshold
         np.fill_diagonal(linked, False)
         # Within one block, pairs are counted where the block meets itself.
         if table.column("i")[0].as_py() != table.column("j")[0].as_py():
             linked &= block[:, None] != block[None, :]
         root = np.arange(len(ids))
         while True:
-            lowest = np.where(linked, root[None, :], len(ids)).min(1, initial=len(ids))
+            lowest = np.concatenate([np.where(linked[s], root, len(ids)).min(1) for s in slices])
             new = np.minimum(root, lowest)
             new = new[new]
             if (new == root).all():
                 break
             root = new
-        return pa.table({"id": ids, "links": linked @ copies, "root": ids[root]})
+        return pa.table({"id": ids, "links": np.concatenate([linked[s] @ copies for s in slices]), "root": ids[root]})
 
     return solve
 

@@ -151,12 +151,17 @@ def number_sequences(pieces: DataFrame) -> DataFrame:
     where each task's pieces begin, so no piece is moved or sorted.
     """
     pieces = stored(pieces, "pieces")
-    order = Window.orderBy("length", "task").rowsBetween(Window.unboundedPreceding, -1)
-    first = (pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("_n"))
-             .select("length", "task", F.coalesce(F.sum("_n").over(order), F.lit(0))
-                     .alias("_first")))
+    counts = stored(pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("_n")),
+                    "piece_counts")
+    before = lambda w: F.coalesce(F.sum("_n").over(
+        w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shorter = counts.groupBy("length").agg(F.sum("_n").alias("_n")).select(
+        "length", before(Window.orderBy("length")).alias("_shorter"))
+    first = stored(counts.join(shorter, "length").select("length", "task", (
+        F.col("_shorter") + before(Window.partitionBy("length").orderBy("task"))).alias("_first")),
+        "piece_places")
     kept = [c for c in pieces.columns if c not in ("task", "ordinal")]
-    return pieces.join(F.broadcast(first), ["length", "task"]).select(
+    return pieces.join(first, ["length", "task"]).select(
         *kept, (F.col("_first") + F.col("ordinal")).alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"))
 
