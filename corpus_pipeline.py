@@ -6,33 +6,49 @@ the training sequences.  Every stage is written as Parquet in the shared work fo
 and read again, so a lost executor never costs more than the stage at work.
 
 Rows are told apart by doc_id.  Rows that share one, or have none, are kept or dropped
-together: kept if any of them is.
+together: kept if any of them is.  Documents are joined to the ids that go, which are fewer
+than those that stay, so texts seldom need to move.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.llm import mixing, packing, pii, quality, simhash
 from reelgraph.settings import apply_recommended, stored
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    chosen = ids.select(F.col("doc_id").alias("_chosen_doc_id"))
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_chosen_doc_id"]), "left_semi")
+def _of(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), how)
+
+
+def _kept(docs: DataFrame, verdicts: DataFrame, kept: Column) -> DataFrame:
+    """``docs`` without the ids for which no verdict says ``kept``."""
+    gone = stored(verdicts.groupBy(F.col("doc_id").alias("id")).agg(F.max(kept).alias("kept"))
+                  .where(~F.col("kept")).select("id"), "rejected_ids")
+    return _of(docs, gone, "left_anti")
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """One of the rows that are equal in doc_id and text."""
+    repeated = stored(docs.groupBy(F.col("doc_id").alias("id")).count().where("count > 1")
+                      .select("id"), "repeated_ids")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    once = (_of(docs, repeated, "left_semi")
+            .select(row, F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+            .dropDuplicates(["id", "text"]).select("row.*"))
+    return _of(docs, repeated, "left_anti").unionByName(once)
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return _only(docs, quality.judge(docs).where("kept"))
+    return _kept(docs, quality.judge(docs), F.col("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group, and one of equal rows."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return (_only(docs, first).withColumn("_text_hash", F.xxhash64("text"))
-            .dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return _without_repeats(_kept(docs, simhash.near_duplicates(docs), first))
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
