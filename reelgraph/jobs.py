@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.matches import ACTOR, DIRECTOR
-from .plans import (answers, estimates, feed, leaderboards, matches, model, network,
-                    partnerships, profiles, quality)
+from .plans import (answers, estimates, feed, leaderboards, linking, matches, model, network,
+                    partnerships, profiles, quality, recommendations, refresh)
 from .settings import apply_recommended, work_dir
 from .sources import snapshot_load
-from .sources.feed_csv import read_metadata_csv
+from .sources.feed_csv import read_csv_by_header
 from .sources.snapshots import read_latest, read_version, versions, write_version
-from .sources.tables import (METADATA_SCHEMA, Graph, read_feed, read_graph,
-                             read_metadata)
+from .sources.tables import (FEED_SCHEMA, METADATA_SCHEMA, PERSONS_SCHEMA, Graph, conform,
+                             read_feed, read_graph, read_metadata)
 
 
 def _load(spark: SparkSession, root: str) -> tuple[Graph, DataFrame]:
@@ -343,11 +343,11 @@ def revenue_budget_fit(spark, root):
 def load_metadata_csv(spark, root, out_path=None, csv_path=None):
     """Type every raw record and write the result as a table.
 
-    The records are those of the CSV files under ``csv_path`` or, without it,
-    of the stored feed.
+    The records are those of the CSV files under ``csv_path``, each read by its own
+    header, or, without it, of the stored feed.
     """
     apply_recommended(spark)
-    records = read_metadata_csv(spark, csv_path) if csv_path else read_feed(spark, root)
+    records = read_csv_by_header(spark, csv_path) if csv_path else read_feed(spark, root)
     out_path = out_path or work_dir(spark, "metadata_typed")
     version = write_version(feed.type_records(records), out_path)
     return read_version(spark, out_path, version)
@@ -384,6 +384,30 @@ def upsert_metadata_feed(spark, root, table_path=None):
                                f"{base}_quarantine")
 
 
+def refresh_person_answers(spark, root, csv_path, table_path=None, answers_path=None):
+    """Merge the CSV files under ``csv_path`` into the metadata table at ``table_path`` and
+    return every actor and director name whose answers change.
+
+    The table is a copy of the stored one where ``table_path`` holds none yet.  Invalid
+    records are written beside it.  New answers are written as JSON under ``answers_path``,
+    in a folder for each question.
+    """
+    apply_recommended(spark)
+    table_path = table_path or work_dir(spark, "metadata_table")
+    answers_path = answers_path or work_dir(spark, "changed_answers")
+    if not versions(spark, table_path):
+        write_version(read_metadata(spark, root), table_path)
+    before = read_latest(spark, table_path, METADATA_SCHEMA)
+    records = conform(read_csv_by_header(spark, csv_path), FEED_SCHEMA)
+    after = apply_metadata_feed(spark, table_path, records, f"{table_path}_quarantine")
+    version = write_version(refresh.changed_answers(read_graph(spark, root), before, after),
+                            f"{answers_path}/changes")
+    changed = read_version(spark, f"{answers_path}/changes", version)
+    refresh.answers_as_json(changed).write.partitionBy("question").text(
+        f"{answers_path}/json/version={version}")
+    return changed
+
+
 def metadata_change_history(spark, root, history_path=None):
     """Append new versions of each film's metadata and return the history.
 
@@ -422,6 +446,32 @@ def load_graph_snapshot(spark, root, target_root=None):
     return snapshot_load.load_graph_snapshot(spark, root, target_root).credits
 
 
+def link_films_to_metadata(spark, root, out_path=None):
+    """Write the links between film nodes and metadata rows as a table and return it."""
+    g, meta = _load(spark, root)
+    out_path = out_path or work_dir(spark, "film_links")
+    version = write_version(linking.link_films_to_metadata(g.movies, meta), out_path)
+    return read_version(spark, out_path, version)
+
+
+def merge_person_nodes(spark, root, out_path=None):
+    """Write persons merged from their nodes, and credits moved to them, as tables under
+    ``out_path``; return the credits."""
+    g, _ = _load(spark, root)
+    out_path = out_path or work_dir(spark, "merged_graph")
+    version = write_version(linking.merged_persons(g.persons), f"{out_path}/persons")
+    people = read_version(spark, f"{out_path}/persons", version, PERSONS_SCHEMA)
+    version = write_version(linking.merged_credits(g, people), f"{out_path}/credits")
+    return read_version(spark, f"{out_path}/credits", version)
+
+
+# Recommendations ----------------------------------------------------------
+
+def recommend_films(spark, root):
+    g, _ = _load(spark, root)
+    return recommendations.recommend_films(g)
+
+
 # Rating model -------------------------------------------------------------
 
 def vote_from_cast_model(spark, root):

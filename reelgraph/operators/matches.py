@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import Graph
+from .pairing import joined_in_blocks
 
 ACTOR = ("Actor", "ACTS_IN")
 DIRECTOR = ("Director", "DIRECTED")
@@ -154,30 +155,43 @@ def weighted_actor_director_pairs(g: Graph) -> tuple[DataFrame, DataFrame, DataF
 
 
 def coactor_pair_weights(g: Graph, film_side: DataFrame | None = None,
-                         unordered: bool = False) -> tuple[DataFrame, DataFrame]:
+                         unordered: bool = False,
+                         distinct_ids: bool = False) -> tuple[DataFrame, DataFrame]:
     """Actor group pairs per film with their match multiplicity.
 
     A match is an ordered pair of two *different* credit rows on one film
     node.  For groups G != H with K_G and K_H rows that gives K_G * K_H
     matches; a group pairs with itself K * (K - 1) times.  Pairs of weight 0
     are dropped.  With ``unordered`` only gid1 <= gid2 is produced (each
-    unordered pair once); the measures of (G, H) and (H, G) are equal.
+    unordered pair once); the measures of (G, H) and (H, G) are equal.  With
+    ``distinct_ids`` groups pair only if their person ids are known and differ.
 
     ``film_side`` optionally adds per-film measure columns, joined on the
     first side only and before pairing, so duplicate metadata rows are not
-    squared and films without measures never expand into pairs.
+    squared and films without measures never expand into pairs.  Very large casts are
+    cut into blocks, so their pairs are made by many tasks.
 
     Returns (pairs, groups): pairs has movie_node, gid1, gid2, w and
     film_side's columns; groups maps gid to person_id and name.
     """
     counts, groups = group_film_counts(g, ACTOR)
-    left = counts.select("movie_node", F.col("gid").alias("gid1"), F.col("k").alias("k1"))
+    ids = []
+    if distinct_ids:
+        counts = counts.join(groups.where(F.col("person_id").isNotNull())
+                             .select("gid", "person_id"), "gid")
+        ids = ["person_id"]
+    own = lambda i: [F.col(c).alias(f"{c}{i}") for c in ("gid", "k", *ids)]
+    left = counts.select("movie_node", *own(1))
     if film_side is not None:
         left = left.join(film_side, "movie_node")
-    right = counts.select("movie_node", F.col("gid").alias("gid2"), F.col("k").alias("k2"))
-    pairs = left.join(right, "movie_node")
+    right = counts.select("movie_node", *own(2))
+    # A film has at least as many credits as groups, and they are cheaper to count.
+    cast = g.credits.where(F.col("rel_type") == ACTOR[1]).select("movie_node")
+    pairs = joined_in_blocks(left, right, "movie_node", cast, cast)
     if unordered:
         pairs = pairs.where(F.col("gid1") <= F.col("gid2"))
+    if distinct_ids:
+        pairs = pairs.where(F.col("person_id1") != F.col("person_id2")).drop("person_id1", "person_id2")
     same = F.col("gid1") == F.col("gid2")
     w = F.when(same, F.col("k1") * (F.col("k1") - 1)).otherwise(
         F.col("k1") * F.col("k2"))

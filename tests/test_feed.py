@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from reelgraph.functions.numerals import parse_bigint, parse_decimal6
 from reelgraph.plans import feed
-from reelgraph.sources.feed_csv import read_metadata_csv, write_metadata_csv
+from reelgraph.sources.feed_csv import (read_csv_by_header, read_metadata_csv,
+                                       write_metadata_csv)
 from reelgraph.sources.tables import FEED_SCHEMA, METADATA_SCHEMA
 
 
@@ -139,3 +140,17 @@ def test_versioned_writes_never_delete(spark, tmp_path):
     assert write_version(one, table, 2) == 2
     assert [r.x for r in read_latest(spark, table).collect()] == [1]
     assert os.path.isdir(os.path.join(table, "version=2"))
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up files: other orders, a missing and an unknown column, a byte order mark.
+    long = "plot " * 100_000
+    (tmp_path / "a.csv").write_text('imdb_id,overview,budget\ntt1,"one, ""two""\nthree",5\n')
+    (tmp_path / "b.csv").write_bytes(
+        b'\xef\xbb\xbfbudget,extra,imdb_id\r\n7,x,tt2\r\n\r\n8,y\r\n"",z,tt3,more\r\n')
+    (tmp_path / "c.csv").write_text(f"overview,imdb_id\n{long},tt4")
+    (tmp_path / "d.csv").write_text("")
+    rows = read_csv_by_header(spark, str(tmp_path), ["imdb_id", "budget", "overview"]).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([
+        ("tt1", "5", 'one, "two"\nthree'), ("tt2", "7", None), (None, "8", None),
+        ("tt3", "", None), ("tt4", None, long)], key=str)

@@ -6,8 +6,8 @@ import os
 import pytest
 
 from reelgraph import jobs
-from reelgraph.plans import (answers, estimates, feed, leaderboards, matches,
-                             network, partnerships, profiles, quality)
+from reelgraph.plans import (answers, estimates, feed, leaderboards, linking, matches,
+                             network, partnerships, profiles, quality, recommendations)
 from reelgraph.sources import snapshot_load
 
 from .compare import assert_same_bag, duck, rows_of_spark, rows_of_sql
@@ -94,6 +94,9 @@ CASES = {
                                 feed.METADATA_CHANGE_HISTORY_SQL),
     "dedupe_feed_deliveries": (jobs.dedupe_feed_deliveries,
                                feed.DEDUPE_FEED_DELIVERIES_SQL),
+    "link_films_to_metadata": (jobs.link_films_to_metadata, linking.LINK_FILMS_TO_METADATA_SQL),
+    "merge_person_nodes": (jobs.merge_person_nodes, linking.MERGE_PERSON_NODES_SQL),
+    "recommend_films": (jobs.recommend_films, recommendations.RECOMMEND_FILMS_SQL),
     "load_graph_snapshot": (jobs.load_graph_snapshot,
                             snapshot_load.LOAD_GRAPH_SNAPSHOT_SQL),
 }
