@@ -148,21 +148,31 @@ def _value(s: Column) -> Column:
             .when(s["kind"] == KINDS.index("ip"), s["found"]).otherwise(_digits(s["found"])))
 
 
+def _spot(text: Column, s: Column) -> Column:
+    """A span's value and the text around it, on the right with one character more."""
+    return F.struct(
+        _value(s).alias("value"), (s["start"] > CONTEXT_CHARS).alias("cut"),
+        F.substring(text, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
+                    F.least(s["start"], F.lit(CONTEXT_CHARS))).alias("left"),
+        F.substring(text, s["end"] + 1, F.lit(CONTEXT_CHARS + 1)).alias("right"))
+
+
 def _seen_together(found: DataFrame) -> DataFrame:
-    """(term, value, surrounding, doc) for the words around every span of ``found``."""
-    s = found.select("text", F.explode("_spans").alias("s"))
-    left = F.substring(F.col("text"), F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1,
-                       F.least(F.col("s.start"), F.lit(CONTEXT_CHARS)))
-    right = F.substring(F.col("text"), F.col("s.end") + 1, F.lit(CONTEXT_CHARS))
+    """(term, value, surrounding, doc) for the words around every span of ``found``.
+
+    Surroundings are cut out before spans become rows, so no row carries a whole text.
+    """
+    s = (found.select(F.xxhash64("text").alias("doc"), F.transform(
+        "_spans", lambda s: _spot(F.col("text"), s)).alias("spots"))
+        .select("doc", F.explode("spots").alias("s")).select("doc", "s.*"))
     # Where the text goes on, the word at the far edge may be cut off and is left out.
-    left = F.when(F.col("s.start") > CONTEXT_CHARS, F.regexp_replace(
-        left, r"^\S{0,100}\s", "")).otherwise(left)
-    right = F.when(F.length("text") > F.col("s.end") + CONTEXT_CHARS, F.regexp_replace(
-        right, r"\s\S{0,100}$", "")).otherwise(right)
-    before = F.slice(F.reverse(_terms(left)), 1, CONTEXT_WORDS)
-    after = F.slice(_terms(right), 1, CONTEXT_WORDS)
-    around = s.select(F.xxhash64("text").alias("doc"), _value(F.col("s")).alias("value"),
-                      before.alias("b"), after.alias("a"))
+    left = F.when(F.col("cut"), F.regexp_replace("left", r"^\S{0,100}\s", "")).otherwise(
+        F.col("left"))
+    right = F.when(F.length("right") > CONTEXT_CHARS, F.regexp_replace(
+        F.substring("right", 1, CONTEXT_CHARS), r"\s\S{0,100}$", "")).otherwise(F.col("right"))
+    around = s.select("doc", "value",
+                      F.slice(F.reverse(_terms(left)), 1, CONTEXT_WORDS).alias("b"),
+                      F.slice(_terms(right), 1, CONTEXT_WORDS).alias("a"))
     return around.select(F.explode(F.array_distinct(F.concat("b", "a"))).alias("term"), "value",
                          F.xxhash64("b", "a").alias("surrounding"), "doc")
 
@@ -188,8 +198,8 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_contexts: int = 3,
              .select("copies", F.explode(F.array_distinct("terms")).alias("term")))
     with_term = words.groupBy("term").agg(F.round(F.sum(
         F.lit(1.0) / F.coalesce("copies", F.lit(1)))).alias("with_term"))
-    with_value = (found.select(doc, F.explode(F.array_distinct(F.transform(
-        "_spans", _value))).alias("value"))
+    with_value = (found.select(doc, F.transform("_spans", _value).alias("values"))
+        .select("doc", F.explode(F.array_distinct("values")).alias("value"))
         .groupBy("value").agg(F.count_distinct("doc").alias("with_value")))
     n = float(texts.count())
     information = F.log(F.lit(n) / F.col("with_value"))
@@ -207,8 +217,8 @@ def _quoted(term: Column) -> Column:
 
 def _holders(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """(_key, _held): the disclosing terms of each text that holds any."""
-    words = docs.select(F.xxhash64("text").alias("_key"),
-                        F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    words = (docs.select(F.xxhash64("text").alias("_key"), _terms(F.col("text")).alias("terms"))
+             .select("_key", F.explode(F.array_distinct("terms")).alias("term")))
     return stored(words.join(terms, "term").groupBy("_key").agg(
         F.collect_set(F.struct("term", "disclosure")).alias("_held")), "pii_holders")
 
