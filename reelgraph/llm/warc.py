@@ -9,12 +9,12 @@ lost task is simply written again and no half-written file is ever committed.
 Edge cases: a null payload is an empty one.  A null id sorts below every other
 id, so such a record is an original only if its payload is unique; repeated ids
 are separate records, and all rows holding the original's id stay responses.
-Other columns of the input are not read.
+Very long payloads are kept whole; a task holds one record at a time.  Other columns
+of the input are not read.
 """
 
 from __future__ import annotations
 
-import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +25,8 @@ from ..settings import stored
 
 CRLF = "\r\n"
 RECORD_END = CRLF + CRLF
+#: Records read back are handed on in batches of about this size.
+BATCH_BYTES, BYTES_A_ROW = 16 << 20, 500
 RECORD_SCHEMA = ("record_type string, record_id string, target_uri string, refers_to string, "
                  "payload_digest string, payload_bytes bigint")
 
@@ -108,25 +110,44 @@ def write_archives(resolved: DataFrame, path: str, records_per_file: int = 5000)
      .option("maxRecordsPerFile", records_per_file).text(path))
 
 
-def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(headers, payload) of every record; lengths are checked, never guessed."""
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
-    at, end = 0, RECORD_END.encode()
-    while at < len(data):
-        body = data.index(end, at) + len(end)
-        version, *lines = data[at:body - len(end)].decode().split(CRLF)
+def parse_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """(headers, payload) of every record; lengths are checked, never guessed.
+
+    ``pieces`` are archives in order, cut at every ``RECORD_END``, also inside payloads.
+    Only the current record and piece are held.
+    """
+    held, end, breaks = bytearray(), RECORD_END.encode(), CRLF.encode()
+
+    def take(size: int) -> bytes:
+        while len(held) < size:
+            piece = next(pieces, None)
+            if piece is None:
+                raise ValueError("the last record is cut short")
+            held.extend(piece + end)
+        taken = bytes(held[:size])
+        del held[:size]
+        return taken
+
+    while True:
+        # A payload that ends with a line break leaves breaks over where its file ends.
+        del held[:len(held) - len(held.lstrip(breaks))]
+        if not held:
+            piece = next(pieces, None)
+            if piece is None:
+                return
+            held.extend(piece + end)
+            continue
+        version, *lines = take(held.index(end) + len(end)).decode().strip().split(CRLF)
         if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
+            raise ValueError(f"no WARC record begins with {version[:50]!r}")
         headers = dict(line.split(": ", 1) for line in lines)
-        at = body + int(headers["Content-Length"])
-        if data[at:at + len(end)] != end:
+        block = take(int(headers["Content-Length"]))
+        if take(len(end)) != end:
             raise ValueError(f"record {headers.get('WARC-Record-ID')} has a wrong length")
-        http_end = data.index(end, body) + len(end)
-        http = data[body:http_end].decode().split(CRLF)
+        http_end = block.index(end) + len(end)
+        http = block[:http_end].decode().split(CRLF)
         headers["payload-bytes"] = next(x for x in http if x.startswith("Content-Length: "))[16:]
-        yield headers, data[http_end:at]
-        at += len(end)
+        yield headers, block[http_end:]
 
 
 def _bare(urn: str | None) -> str | None:
@@ -137,30 +158,36 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
     """The records of the archives in ``path``; payload (binary) on request.
 
     A revisit's payload is null and its payload_bytes are those of the response
-    it refers to.
+    it refers to.  Files are read as streams, so their size does not matter.
     """
-    names = [x.split()[0] for x in RECORD_SCHEMA.split(", ")]
+    names = [x.split()[0] for x in RECORD_SCHEMA.split(", ")] + ["payload"] * with_payload
     schema = RECORD_SCHEMA + (", payload binary" if with_payload else "")
+    types = [pa.string()] * 5 + [pa.int64()] + [pa.binary()] * with_payload
+
+    def row(h: dict[str, str], payload: bytes) -> list:
+        kind, size = h["WARC-Type"], int(h["payload-bytes"])
+        if kind == "response" and size != len(payload):
+            raise ValueError(f"{h['WARC-Record-ID']}: payload is cut short")
+        return [kind, _bare(h["WARC-Record-ID"]), h.get("WARC-Target-URI"),
+                _bare(h.get("WARC-Refers-To")), h["WARC-Payload-Digest"].removeprefix("sha1:"),
+                size] + [payload if kind == "response" else None] * with_payload
 
     def rows(batches):
-        for batch in batches:
-            for blob in batch.column(0):
-                cols: list[list] = [[] for _ in range(len(names) + with_payload)]
-                for h, payload in parse_archive(blob.as_py()):
-                    kind, size = h["WARC-Type"], int(h["payload-bytes"])
-                    if kind == "response" and size != len(payload):
-                        raise ValueError(f"{h['WARC-Record-ID']}: payload is cut short")
-                    row = [kind, _bare(h["WARC-Record-ID"]), h.get("WARC-Target-URI"),
-                           _bare(h.get("WARC-Refers-To")),
-                           h["WARC-Payload-Digest"].removeprefix("sha1:"), size]
-                    if with_payload:
-                        row.append(payload if kind == "response" else None)
-                    for col, value in zip(cols, row):
-                        col.append(value)
-                types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(cols, types)],
-                    names + ["payload"] * with_payload)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    return files.select("content").mapInArrow(rows, schema)
+        pieces = (piece.as_py() for batch in batches for piece in batch.column(0))
+        waiting, size = [], 0
+        for headers, payload in parse_records(pieces):
+            waiting.append(row(headers, payload))
+            size += BYTES_A_ROW + len(payload) * with_payload
+            if size > BATCH_BYTES:
+                yield batch_of(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield batch_of(waiting)
+
+    def batch_of(waiting: list[list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*waiting), types)], names)
+
+    # A gzip file is never split, so one task gets its pieces in order.
+    pieces = spark.read.text(path, lineSep=RECORD_END, pathGlobFilter="*.gz")
+    return pieces.select(F.col("value").cast("binary")).mapInArrow(rows, schema)

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 
+import pytest
+
 from reelgraph.llm import warc
 from reelgraph.settings import work_dir
 
@@ -13,6 +15,7 @@ PAGES = [
     (9, "http://b.example/\r\nWARC-Type: evil", "<p>same</p>"), (3, "u", None), (4, "u", ""),
     (5, "u", "payload with\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n inside"),
     (6, "é", "ü\U0001f600" * 50000), (7, "u", "only once\r\n\r\n"), (7, "u", "id used twice"),
+    (8, "u", "ends with a line break\r\n"), (10, "u", "\r\n"), (11, "u", "one more\r\n\r\n\r\n"),
     (None, "u", "<p>same</p>"), (None, "u", "no id"),
 ]
 
@@ -21,11 +24,13 @@ def _digest(text):
     return base64.b32encode(hashlib.sha1((text or "").encode()).digest()).decode()
 
 
-def test_round_trip(spark):
+@pytest.mark.parametrize("records_per_file", [1, 2, 100])
+def test_round_trip(spark, records_per_file, monkeypatch):
+    monkeypatch.setattr(warc, "BATCH_BYTES", 1000)
     df = spark.createDataFrame(PAGES, "record_id bigint, uri string, payload string")
     path = work_dir(spark, "archives")
-    warc.write_archives(warc.resolve_revisits(df.selectExpr("*", "1 AS refers_to")), path,
-                        records_per_file=2)
+    warc.write_archives(warc.resolve_revisits(df.coalesce(2).selectExpr("*", "1 AS refers_to")), path,
+                        records_per_file=records_per_file)
     rows = warc.read_archives(spark, path, with_payload=True).collect()
     originals = {_digest("<p>same</p>"): "9", _digest(""): "4"}
     want = []
@@ -52,3 +57,14 @@ def test_small_payloads_stay_and_nothing(spark):
     none = empty(spark).selectExpr("doc_id AS record_id", "text AS uri", "text AS payload")
     warc.write_archives(warc.resolve_revisits(none), path)
     assert warc.read_archives(spark, path).count() == 0
+
+
+def test_wrong_lengths_are_noticed():
+    head = b"WARC/1.1\r\nWARC-Record-ID: x\r\nContent-Length: "
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 3"
+    for length in (len(http) + 6, len(http) + 8, 1000):
+        with pytest.raises(ValueError):
+            list(warc.parse_records(iter([head + str(length).encode(), http, b"abc"])))
+    [(headers, payload)] = warc.parse_records(
+        iter([head + str(len(http) + 7).encode(), http, b"abc"]))
+    assert (headers["payload-bytes"], payload) == ("3", b"abc")
