@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.matches import ACTOR, DIRECTOR
-from .plans import (answers, estimates, feed, leaderboards, linking, matches, model, network,
-                    partnerships, profiles, quality, recommendations, refresh)
+from .plans import (answers, catalogue, estimates, feed, leaderboards, linking, matches, model,
+                    monthly, network, partnerships, profiles, quality, recommendations, refresh,
+                    search)
 from .settings import apply_recommended, work_dir
 from .sources import snapshot_load
 from .sources.feed_csv import read_csv_by_header
@@ -432,6 +433,10 @@ def metadata_change_history(spark, root, history_path=None):
     return feed.history_from_versions(stored)
 
 
+def monthly_top_actors(spark, root):
+    return monthly.monthly_top_actors(*_load(spark, root), read_feed(spark, root))
+
+
 def dedupe_feed_deliveries(spark, root):
     apply_recommended(spark)
     return feed.first_deliveries(read_feed(spark, root))
@@ -454,6 +459,26 @@ def link_films_to_metadata(spark, root, out_path=None):
     return read_version(spark, out_path, version)
 
 
+def film_catalogue(spark, root, out_path=None):
+    """Write one settled record per film, and the film of every film node, as tables under
+    ``out_path``; return the records."""
+    g, meta = _load(spark, root)
+    out_path = out_path or work_dir(spark, "film_catalogue")
+    links = catalogue.linked_rows(g.movies, meta)
+    version = write_version(catalogue.films_of_nodes(g.movies, links), f"{out_path}/nodes")
+    films = read_version(spark, f"{out_path}/nodes", version)
+    version = write_version(catalogue.film_catalogue(films, links), f"{out_path}/films")
+    return read_version(spark, f"{out_path}/films", version)
+
+
+def film_text_index(spark, root, out_path=None):
+    """Write the weighted word index of titles and plots as a table and return it."""
+    g, meta = _load(spark, root)
+    out_path = out_path or work_dir(spark, "film_text_index")
+    version = write_version(search.film_text_index(g.movies, meta), out_path)
+    return read_version(spark, out_path, version)
+
+
 def merge_person_nodes(spark, root, out_path=None):
     """Write persons merged from their nodes, and credits moved to them, as tables under
     ``out_path``; return the credits."""

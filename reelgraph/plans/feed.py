@@ -254,7 +254,7 @@ SELECT file_name, line_no, received_at, reason FROM (
   SELECT *, {REJECTION_REASON_SQL} AS reason FROM metadata_feed) WHERE reason IS NOT NULL
 """
 
-_ACCEPTED_SQL = f"""
+ACCEPTED_SQL = f"""
 SELECT {_SQL_TRIM.format(c='imdb_id')} AS key, changed_at, received_at, file_name, line_no,
        {_sql_typed('budget')} AS budget, {_sql_typed('revenue')} AS revenue,
        {_sql_typed('popularity')} AS popularity,
@@ -264,7 +264,7 @@ FROM metadata_feed WHERE ({REJECTION_REASON_SQL}) IS NULL
 """
 
 UPSERT_METADATA_FEED_SQL = f"""
-WITH a AS ({_ACCEPTED_SQL}),
+WITH a AS ({ACCEPTED_SQL}),
 w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY changed_at DESC,
         received_at DESC, file_name DESC, line_no DESC) AS rn FROM a) WHERE rn = 1)
 SELECT m.imdb_id, m.title, m.release_date,
@@ -281,7 +281,7 @@ FROM w WHERE NOT EXISTS (SELECT 1 FROM movie_metadata m WHERE m.imdb_id = w.key)
 """
 
 METADATA_CHANGE_HISTORY_SQL = f"""
-WITH a AS ({_ACCEPTED_SQL}),
+WITH a AS ({ACCEPTED_SQL}),
 v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key, changed_at
         ORDER BY received_at DESC, file_name DESC, line_no DESC) AS rn FROM a) WHERE rn = 1),
 h AS (SELECT key AS imdb_id, changed_at AS valid_from,

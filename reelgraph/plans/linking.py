@@ -7,6 +7,8 @@ questions can be asked of linked or merged tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,23 +20,25 @@ from ..sources.tables import PERSONS_SCHEMA, Graph, conform
 LINKED = ("vote_average", "revenue", "budget", "popularity")
 
 
-def link_films_to_metadata(movies: DataFrame, meta: DataFrame) -> DataFrame:
+def link_films_to_metadata(movies: DataFrame, meta: DataFrame,
+                           carried: Sequence[str] = LINKED) -> DataFrame:
     """Every film node with its metadata rows, found by the first rule that finds any.
 
     'exact' compares keys as stored, 'repaired' without blanks, case and a missing
     prefix.  'title' compares title and date, with metadata rows that the other rules
     leave over.  Each rule works on the nodes that earlier ones left.  A node without
     metadata stays, with method 'none'.  Repeated metadata rows are repeated links.
+    ``carried`` are the metadata columns that links take along.
     """
     films = movies.select("node_id", "imdb_id", repaired_key("imdb_id").alias("repaired"),
                           "title", F.col("released").alias("date"))
     rows = meta.select(F.col("imdb_id").alias("metadata_key"), "imdb_id",
                        repaired_key("imdb_id").alias("repaired"), "title",
-                       F.col("release_date").alias("date"), *LINKED)
+                       F.col("release_date").alias("date"), *carried)
 
     def linked(nodes: DataFrame, found: DataFrame, on: list[str], method: str) -> DataFrame:
-        return nodes.select("node_id", *on).join(found.select(*on, "metadata_key", *LINKED), on).select(
-            "node_id", F.lit(method).alias("method"), "metadata_key", *LINKED)
+        return nodes.select("node_id", *on).join(found.select(*on, "metadata_key", *carried), on).select(
+            "node_id", F.lit(method).alias("method"), "metadata_key", *carried)
 
     unmatched = stored(films.join(rows.select("imdb_id"), "imdb_id", "left_anti"), "films_left")
     left = stored(unmatched.join(rows.select("repaired"), "repaired", "left_anti"), "films_left")
@@ -43,7 +47,7 @@ def link_films_to_metadata(movies: DataFrame, meta: DataFrame) -> DataFrame:
     by_title = ["title", "date"]
     none = left.join(spare.select(*by_title), by_title, "left_anti").select(
         "node_id", F.lit("none").alias("method"),
-        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ("metadata_key", *LINKED)])
+        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ("metadata_key", *carried)])
     return (linked(films, rows, ["imdb_id"], "exact")
             .unionByName(linked(unmatched, rows, ["repaired"], "repaired"))
             .unionByName(linked(left, spare, by_title, "title")).unionByName(none))
@@ -91,8 +95,9 @@ CASE WHEN regexp_full_match(trim({0}, ' '), '[0-9]+') THEN 'tt' || trim({0}, ' '
                            'abcdefghijklmnopqrstuvwxyz'), '') END
 """
 
-LINK_FILMS_TO_METADATA_SQL = f"""
-WITH m AS (SELECT *, {_REPAIRED_SQL.format('imdb_id')} AS k FROM movies),
+#: Links of film nodes (m) and numbered metadata rows (d), for use after WITH.
+LINKS_SQL = f"""
+m AS (SELECT *, {_REPAIRED_SQL.format('imdb_id')} AS k FROM movies),
 d AS (SELECT *, row_number() OVER () AS id, {_REPAIRED_SQL.format('imdb_id')} AS k
       FROM movie_metadata),
 exact AS (SELECT m.node_id, 'exact' AS method, d.id FROM m JOIN d ON m.imdb_id = d.imdb_id),
@@ -104,6 +109,10 @@ titled AS (SELECT m.node_id, 'title' AS method, d.id FROM m JOIN d
            WHERE m.node_id NOT IN (SELECT node_id FROM keyed)
              AND d.id NOT IN (SELECT id FROM keyed)),
 links AS (SELECT * FROM keyed UNION ALL SELECT * FROM titled)
+"""
+
+LINK_FILMS_TO_METADATA_SQL = f"""
+WITH {LINKS_SQL}
 SELECT m.node_id, coalesce(l.method, 'none') AS method, d.imdb_id AS metadata_key,
        d.vote_average, d.revenue, d.budget, d.popularity
 FROM m LEFT JOIN links l ON l.node_id = m.node_id LEFT JOIN d ON d.id = l.id

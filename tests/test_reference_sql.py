@@ -6,8 +6,9 @@ import os
 import pytest
 
 from reelgraph import jobs
-from reelgraph.plans import (answers, estimates, feed, leaderboards, linking, matches,
-                             network, partnerships, profiles, quality, recommendations)
+from reelgraph.plans import (answers, catalogue, estimates, feed, leaderboards, linking, matches,
+                             monthly, network, partnerships, profiles, quality, recommendations,
+                             search)
 from reelgraph.sources import snapshot_load
 
 from .compare import assert_same_bag, duck, rows_of_spark, rows_of_sql
@@ -95,6 +96,9 @@ CASES = {
     "dedupe_feed_deliveries": (jobs.dedupe_feed_deliveries,
                                feed.DEDUPE_FEED_DELIVERIES_SQL),
     "link_films_to_metadata": (jobs.link_films_to_metadata, linking.LINK_FILMS_TO_METADATA_SQL),
+    "film_catalogue": (jobs.film_catalogue, catalogue.FILM_CATALOGUE_SQL),
+    "film_text_index": (jobs.film_text_index, search.FILM_TEXT_INDEX_SQL),
+    "monthly_top_actors": (jobs.monthly_top_actors, monthly.MONTHLY_TOP_ACTORS_SQL),
     "merge_person_nodes": (jobs.merge_person_nodes, linking.MERGE_PERSON_NODES_SQL),
     "recommend_films": (jobs.recommend_films, recommendations.RECOMMEND_FILMS_SQL),
     "load_graph_snapshot": (jobs.load_graph_snapshot,
