@@ -53,6 +53,22 @@ def test_models_tell_addresses_apart(spark):
     assert len(right) == 400 and sum(right) >= 380
 
 
+def test_every_known_address_counts(spark):
+    # Addresses made up for the test.
+    known = [(f"a{i}", "allow", i % 2) for i in range(30_000)]
+    counted = urls._counted_runs(spark.createDataFrame(
+        known, "address string, verdict string, half int"))
+    first = {h: sum(n for run, n in counted["allow", h] if run == "\n\n\n\na") for h in (0, 1)}
+    assert first == {0: 15_000, 1: 15_000}
+    whole = urls.MarkovModel(a for a, *_ in known)
+    joined = urls.MarkovModel(counted=counted["allow", 0] + counted["allow", 1])
+    assert (joined.seen, joined.left) == (whole.seen, whole.left)
+
+
+def test_cut_tells_most_apart():
+    assert urls.best_cut([(1.0, 5, 0), (-1.0, 0, 3), (0.0, 1, 3)]) == 0.5
+
+
 def test_probabilities_add_up_to_one():
     model = urls.MarkovModel(["abab", "abc"], order=2)
     for context in ("\n\n", "ab", "xb", "xy"):
