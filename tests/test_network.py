@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from reelgraph import jobs
-from reelgraph.operators.network import label_propagation
+from reelgraph.operators.network import group_pagerank, label_propagation, pagerank
 from reelgraph.plans import estimates, network
 from reelgraph.sources.tables import (CREDITS_SCHEMA, MOVIES_SCHEMA, PERSONS_SCHEMA,
                                       Graph, read_graph)
@@ -184,3 +184,20 @@ def test_components_and_triangles_on_planted_groups(spark):
     tri = {r["node_id"]: r["triangles"] for r in network.coactor_triangles(g).collect()}
     assert tri[1] == 6 and tri[5] == 6 and tri[6] == 6
     assert 11 not in tri
+
+
+def test_pagerank_over_casts_equals_pagerank_over_pairs(spark):
+    g = _clique_graph(spark)
+    want = dict(map(tuple, pagerank(network.coactor_graph(g)).collect()))
+    pairs = []
+    received = group_pagerank
+
+    def seen(casts, repeats):
+        pairs.extend(map(tuple, repeats.collect()))
+        return received(casts, repeats)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(network, "group_pagerank", seen)
+        got = dict(map(tuple, network.coactor_pagerank(g).collect()))
+    assert got == pytest.approx(want, rel=1e-5) and set(got) == set(range(1, 11))
+    assert len(pairs) == 20  # not 5 and 6, who share one film only
