@@ -60,3 +60,10 @@ def test_scans_read_only_needed_columns(spark, root):
 def test_top_k_per_decade_limits_before_the_shuffle(spark, root):
     plan = plan_of(jobs.decade_top_actors(spark, root))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", ["similar_actors"])
+def test_pairs_of_a_film_are_joined_to_nothing_more(spark, root, name):
+    plan = getattr(jobs, name)(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join " in line)
+    assert last_join.count("movie_node") == 2
