@@ -155,8 +155,8 @@ def weighted_actor_director_pairs(g: Graph) -> tuple[DataFrame, DataFrame, DataF
 
 
 def coactor_pair_weights(g: Graph, film_side: DataFrame | None = None,
-                         unordered: bool = False,
-                         distinct_ids: bool = False) -> tuple[DataFrame, DataFrame]:
+                         unordered: bool = False, distinct_ids: bool = False,
+                         named: bool = False) -> tuple[DataFrame, DataFrame]:
     """Actor group pairs per film with their match multiplicity.
 
     A match is an ordered pair of two *different* credit rows on one film
@@ -165,6 +165,8 @@ def coactor_pair_weights(g: Graph, film_side: DataFrame | None = None,
     are dropped.  With ``unordered`` only gid1 <= gid2 is produced (each
     unordered pair once); the measures of (G, H) and (H, G) are equal.  With
     ``distinct_ids`` groups pair only if their person ids are known and differ.
+    With ``named`` each side takes its person id and name along (person_id1, name1, ...),
+    which joins them to the credits and not to the far more numerous pairs.
 
     ``film_side`` optionally adds per-film measure columns, joined on the
     first side only and before pairing, so duplicate metadata rows are not
@@ -180,6 +182,9 @@ def coactor_pair_weights(g: Graph, film_side: DataFrame | None = None,
         counts = counts.join(groups.where(F.col("person_id").isNotNull())
                              .select("gid", "person_id"), "gid")
         ids = ["person_id"]
+    elif named:
+        counts = counts.join(groups, "gid")
+        ids = ["person_id", "name"]
     own = lambda i: [F.col(c).alias(f"{c}{i}") for c in ("gid", "k", *ids)]
     left = counts.select("movie_node", *own(1))
     if film_side is not None:
@@ -216,13 +221,10 @@ def expand_weights(pairs: DataFrame, weight: str = "w") -> DataFrame:
 
 def coactor_matches(g: Graph) -> DataFrame:
     """Every co-actor match as its own row, both orders, per the bag rule."""
-    pairs, groups = coactor_pair_weights(g)
-    films = film_nodes(g)
-    named = named_pairs(pairs.join(films, "movie_node"), groups,
-                        [("gid1", "actor1_id", "name_actor1"),
-                         ("gid2", "actor2_id", "name_actor2")])
-    return expand_weights(named).select(
-        "imdb_id", "name_actor1", "actor1_id", "actor2_id", "name_actor2")
+    pairs, _ = coactor_pair_weights(g, film_side=film_nodes(g), named=True)
+    return expand_weights(pairs).select(
+        "imdb_id", F.col("name1").alias("name_actor1"), F.col("person_id1").alias("actor1_id"),
+        F.col("person_id2").alias("actor2_id"), F.col("name2").alias("name_actor2"))
 
 
 def distinct_actor_films(g: Graph) -> DataFrame:

@@ -62,7 +62,7 @@ def test_top_k_per_decade_limits_before_the_shuffle(spark, root):
     assert "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize("name", ["similar_actors"])
+@pytest.mark.parametrize("name", ["similar_actors", "coactor_pairs"])
 def test_pairs_of_a_film_are_joined_to_nothing_more(spark, root, name):
     plan = getattr(jobs, name)(spark, root)._jdf.queryExecution().optimizedPlan().toString()
     last_join = next(line for line in plan.splitlines() if "Join " in line)
