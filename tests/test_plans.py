@@ -5,6 +5,7 @@ import os
 import pytest
 
 from reelgraph import jobs
+from reelgraph.operators.ranking import desc, rank_all
 from reelgraph.plans import answers
 from reelgraph.sources.tables import read_graph, read_metadata
 
@@ -67,3 +68,9 @@ def test_pairs_of_a_film_are_joined_to_nothing_more(spark, root, name):
     plan = getattr(jobs, name)(spark, root)._jdf.queryExecution().optimizedPlan().toString()
     last_join = next(line for line in plan.splitlines() if "Join " in line)
     assert last_join.count("movie_node") == 2
+
+
+def test_full_rankings_keep_their_sorted_rows_as_parquet(spark):
+    ranked = rank_all(spark.range(5), [desc("id")])
+    assert "FileScan parquet" in plan_of(ranked)
+    assert sorted(map(tuple, ranked.collect())) == [(i + 1, 4 - i) for i in range(5)]
