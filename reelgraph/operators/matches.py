@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import Graph
-from .pairing import joined_in_blocks
+from .pairing import joined_in_blocks, spread
 
 ACTOR = ("Actor", "ACTS_IN")
 DIRECTOR = ("Director", "DIRECTED")
@@ -52,11 +52,26 @@ def role_edges(g: Graph, role=ACTOR) -> DataFrame:
 
     Partitioning by film once lets the per-(film, person) aggregate, the
     per-film joins and the film self-joins of the pair plans all reuse this
-    one exchange; Spark reuses it when two sides of a plan read it.
+    one exchange; Spark reuses it when two sides of a plan read it.  Many credits
+    are dealt out to more tasks.
     """
-    rel_type = role[1]
-    return (g.credits.where(F.col("rel_type") == rel_type)
-            .select("person_node", "movie_node").repartition("movie_node"))
+    edges = _edges(g, role)
+    return spread(edges.repartition("movie_node"), edges.count(), "movie_node")
+
+
+def _edges(g: Graph, role) -> DataFrame:
+    return g.credits.where(F.col("rel_type") == role[1]).select("person_node", "movie_node")
+
+
+def most_pairs(g: Graph, role=ACTOR, other=ACTOR) -> int:
+    """How many pairs of a person of ``role`` and one of ``other`` the films have, at most:
+    a person who is credited repeatedly on a film counts once."""
+    of = lambda r: F.count_if(F.col("rel_type") == r[1])
+    ends = spread(g.credits.select("movie_node", "person_node", "rel_type"), g.credits.count(),
+                  "movie_node")
+    return (ends.distinct()
+            .groupBy("movie_node").agg((of(role) * of(other)).alias("_pairs"))
+            .agg(F.sum("_pairs")).first()[0] or 0)
 
 
 def collapsed_role_credits(g: Graph, role=ACTOR) -> DataFrame:
@@ -114,7 +129,8 @@ def group_film_counts(g: Graph, role=ACTOR) -> tuple[DataFrame, DataFrame]:
     """
     members, groups = person_groups(g, role[0])
     films = g.movies.select(F.col("node_id").alias("movie_node"))
-    counts = (role_edges(g, role).join(members, "person_node")
+    edges = _edges(g, role)
+    counts = (spread(edges.join(members, "person_node"), edges.count(), "movie_node")
               .join(films, "movie_node")
               .groupBy("movie_node", "gid").agg(F.count(F.lit(1)).alias("k")))
     return counts, groups

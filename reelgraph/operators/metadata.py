@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import exact_profit, fixed
+from .pairing import spread
 
 MEASURES = ("vote_average", "revenue", "budget", "popularity")
 
@@ -20,6 +21,11 @@ def metadata_measures(meta: DataFrame, measures=MEASURES) -> DataFrame:
     return meta.where(F.col("imdb_id").isNotNull()).select("imdb_id", *measures)
 
 
+def measures_by_key(meta: DataFrame, measures=MEASURES) -> DataFrame:
+    """:func:`metadata_measures` for grouping by imdb_id, many rows by many tasks."""
+    return spread(metadata_measures(meta, measures), meta.count(), "imdb_id")
+
+
 def join_metadata(matches: DataFrame, meta: DataFrame, measures=MEASURES) -> DataFrame:
     """Inner equi-join of matches to metadata rows on the exact imdb_id."""
     return matches.join(metadata_measures(meta, measures), "imdb_id")
@@ -36,7 +42,7 @@ def film_vote_stats(movies: DataFrame, meta: DataFrame, cap=None) -> DataFrame:
     Pre-aggregating per key turns "every pair joins every metadata row" into
     one row per film, which the pair expansion then carries on one side.
     """
-    m = metadata_measures(meta, ("vote_average",))
+    m = measures_by_key(meta, ("vote_average",))
     if cap is not None:
         m = m.where(F.col("vote_average") < F.lit(cap))
     per_key = m.groupBy("imdb_id").agg(
@@ -55,7 +61,7 @@ def film_measures(movies: DataFrame, meta: DataFrame) -> DataFrame:
     both revenue and budget are known.  Sums and counts are distributive,
     so any per-person total is a k-weighted sum of these per-film values.
     """
-    m = metadata_measures(meta)
+    m = measures_by_key(meta)
     profit = exact_profit()
     aggs = [F.count(F.lit(1)).alias("m_rows")]
     for c in MEASURES:

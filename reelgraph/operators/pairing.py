@@ -8,6 +8,8 @@ no task has to make all pairs of a key.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,22 @@ from ..settings import stored
 #: Rows of a key from which on it is cut, and of its blocks.
 BLOCK = 4096
 
+#: Rows that one task groups, on average, at most.
+TASK_ROWS = 1_000_000
+
+
+def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys``, so that a task gets about ``TASK_ROWS`` of them.
+
+    ``count`` is how many rows to expect.  The session's number of shuffle partitions does
+    not grow with the input, so the memory that a task needs to group its rows would.
+    While that number is enough, ``rows`` are returned as they are.
+    """
+    parts = ceil(count / TASK_ROWS)
+    if parts <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows
+    return rows.repartition(parts, *keys)
+
 
 def _counted(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
