@@ -35,3 +35,13 @@ def test_credits_and_metadata(tables, small_tasks):
     g, meta = tables
     assert matches.role_edges(g).rdd.getNumPartitions() == PEOPLE * FILMS > small_tasks
     assert metadata.measures_by_key(meta).rdd.getNumPartitions() == FILMS > small_tasks
+
+
+def test_actor_director_pairs(tables, monkeypatch, small_tasks):
+    g, meta = tables
+    assert matches.most_pairs(g, matches.ACTOR, matches.DIRECTOR) == PEOPLE * FILMS
+    monkeypatch.setattr(pairing, "TASK_ROWS", 20)
+    got = partnerships.actor_director_money(g, meta).collect()
+    assert len(got) == PEOPLE * 3
+    for r in got:
+        assert r["revenue"] == sum(f for f in range(100, 100 + FILMS) if f % 3 == r["director_id"])
