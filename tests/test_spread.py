@@ -45,3 +45,12 @@ def test_actor_director_pairs(tables, monkeypatch, small_tasks):
     assert len(got) == PEOPLE * 3
     for r in got:
         assert r["revenue"] == sum(f for f in range(100, 100 + FILMS) if f % 3 == r["director_id"])
+
+
+def test_coactor_pairs(tables, monkeypatch, small_tasks):
+    g, meta = tables
+    assert matches.most_pairs(g) == PEOPLE * PEOPLE * FILMS
+    monkeypatch.setattr(pairing, "TASK_ROWS", 60)
+    measures, _ = partnerships.coactor_measures(g, meta, cap=None)
+    assert measures.rdd.getNumPartitions() == PEOPLE * PEOPLE * FILMS // 2 // 60 > small_tasks
+    assert {r["count_movies"] for r in measures.collect()} == {FILMS}
