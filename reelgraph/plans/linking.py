@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import repaired_key
+from ..operators.pairing import spread
 from ..settings import stored
 from ..sources.snapshot_load import split_credits
 from ..sources.tables import PERSONS_SCHEMA, Graph, conform
@@ -64,8 +65,9 @@ def merged_persons(persons: DataFrame) -> DataFrame:
     The smallest node stays, with the labels of all.  Columns are those of persons, so
     the result can take its place.
     """
-    alone = F.when(F.col("person_id").isNull(), F.col("node_id")).alias("alone")
-    return conform(persons.groupBy("person_id", "name", alone).agg(
+    alone = F.when(F.col("person_id").isNull(), F.col("node_id"))
+    same = ["person_id", "name", "alone"]
+    return conform(spread(persons.withColumn("alone", alone), persons.count(), *same).groupBy(*same).agg(
         F.min("node_id").alias("node_id"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("labels")))).alias("labels"),
         _first_known("birthday").alias("birthday"), _first_known("biography").alias("biography")),
@@ -82,8 +84,9 @@ def merged_credits(g: Graph, people: DataFrame) -> DataFrame:
                              & gone["name"].eqNullSafe(stays["_name"]))
                    .select(F.col("node_id").alias("person_node"), "_stays"), "moved_nodes")
     kept, _ = split_credits(g)
-    return (kept.join(moved, "person_node", "left")
-            .withColumn("person_node", F.coalesce("_stays", "person_node"))
+    settled = (kept.join(moved, "person_node", "left")
+               .withColumn("person_node", F.coalesce("_stays", "person_node")))
+    return (spread(settled, g.credits.count(), "person_node", "movie_node")
             .groupBy("person_node", "movie_node", "rel_type", "role")
             .agg(F.count(F.lit(1)).alias("edges")))
 

@@ -3,7 +3,7 @@
 import pytest
 
 from reelgraph.operators import matches, metadata, pairing
-from reelgraph.plans import partnerships
+from reelgraph.plans import linking, partnerships
 from reelgraph.sources.tables import (CREDITS_SCHEMA, METADATA_SCHEMA, MOVIES_SCHEMA,
                                       PERSONS_SCHEMA, Graph)
 
@@ -54,3 +54,11 @@ def test_coactor_pairs(tables, monkeypatch, small_tasks):
     measures, _ = partnerships.coactor_measures(g, meta, cap=None)
     assert measures.rdd.getNumPartitions() == PEOPLE * PEOPLE * FILMS // 2 // 60 > small_tasks
     assert {r["count_movies"] for r in measures.collect()} == {FILMS}
+
+
+def test_merged_credits(tables, monkeypatch, small_tasks):
+    g, _ = tables
+    monkeypatch.setattr(pairing, "TASK_ROWS", 10)
+    moved = linking.merged_credits(g, linking.merged_persons(g.persons))
+    assert moved.rdd.getNumPartitions() == (PEOPLE + 1) * FILMS // 10 > small_tasks
+    assert moved.count() == (PEOPLE + 1) * FILMS
