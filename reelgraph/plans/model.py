@@ -14,7 +14,8 @@ itself out, so no film's own rating leaks into its features:
 Missing means are filled with the training mean and flagged by the
 ``*_known`` counts.  A linear regression (Spark ML, fitted by distributed
 normal equations) is trained on the training films and every film is scored.
-All feature building is joins and grouped sums over (film, person) pairs.
+All feature building is joins and grouped sums over (film, person) pairs, done once: the
+features are stored, since training and scoring read them several times.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from ..functions.measures import exact_mean
 from ..operators.matches import ACTOR, DIRECTOR, collapsed_role_credits
 from ..operators.metadata import metadata_measures
+from ..settings import stored
 from ..sources.tables import Graph
 
 FEATURES = ["cast_mean", "cast_known", "director_mean", "director_known", "log_cast"]
@@ -81,7 +83,8 @@ def vote_from_cast_model(g: Graph, meta: DataFrame) -> DataFrame:
                      F.coalesce("director_known", F.lit(0)).cast("double")
                      .alias("director_known"),
                      F.log1p(F.coalesce("_cast", F.lit(0))).alias("log_cast")))
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats)
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
+        stored(feats, "film_features"))
     model = LinearRegression(featuresCol="features", labelCol="rating",
                              predictionCol="predicted", regParam=0.01,
                              solver="normal").fit(

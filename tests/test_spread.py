@@ -3,7 +3,7 @@
 import pytest
 
 from reelgraph.operators import matches, metadata, pairing
-from reelgraph.plans import linking, partnerships
+from reelgraph.plans import linking, model, partnerships
 from reelgraph.sources.tables import (CREDITS_SCHEMA, METADATA_SCHEMA, MOVIES_SCHEMA,
                                       PERSONS_SCHEMA, Graph)
 
@@ -62,3 +62,15 @@ def test_merged_credits(tables, monkeypatch, small_tasks):
     moved = linking.merged_credits(g, linking.merged_persons(g.persons))
     assert moved.rdd.getNumPartitions() == (PEOPLE + 1) * FILMS // 10 > small_tasks
     assert moved.count() == (PEOPLE + 1) * FILMS
+
+
+def test_film_features_are_made_once(tables, capsys):
+    g, meta = tables
+    rated = meta.selectExpr("imdb_id", "title", "release_date",
+                            "cast(revenue % 7 as decimal(18,6)) as vote_average", "vote_count",
+                            "revenue", "budget", "popularity", "overview")
+    scored = model.vote_from_cast_model(g, rated)
+    assert scored.count() == FILMS
+    capsys.readouterr()
+    scored.explain()
+    assert "Join" not in capsys.readouterr().out
