@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from reelgraph import jobs
-from reelgraph.operators.network import group_pagerank, label_propagation, pagerank
+from reelgraph.operators import network as algorithms
+from reelgraph.operators.network import (group_pagerank, label_propagation, pagerank,
+                                         triangle_counts)
 from reelgraph.plans import estimates, network
 from reelgraph.sources.tables import (CREDITS_SCHEMA, MOVIES_SCHEMA, PERSONS_SCHEMA,
                                       Graph, read_graph)
@@ -201,3 +203,16 @@ def test_pagerank_over_casts_equals_pagerank_over_pairs(spark):
         got = dict(map(tuple, network.coactor_pagerank(g).collect()))
     assert got == pytest.approx(want, rel=1e-5) and set(got) == set(range(1, 11))
     assert len(pairs) == 20  # not 5 and 6, who share one film only
+
+
+@pytest.mark.parametrize("cell_edges", [10 ** 6, 200, 90])
+def test_triangles_are_counted_once_in_any_number_of_cells(spark, monkeypatch, cell_edges):
+    monkeypatch.setattr(algorithms, "CELL_EDGES", cell_edges)
+    edges = [(a, b) for a in range(40) for b in range(a + 1, 40) if a == 0 or (a * b + a) % 3 == 0]
+    near = collections.defaultdict(set)
+    for a, b in edges:
+        near[a].add(b)
+        near[b].add(a)
+    want = {x: sum(len(near[x] & near[y]) for y in near[x]) // 2 for x in near}
+    got = triangle_counts(spark.createDataFrame(edges, "node_a bigint, node_b bigint"))
+    assert dict(map(tuple, got.collect())) == want
