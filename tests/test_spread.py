@@ -31,6 +31,12 @@ def small_tasks(spark, monkeypatch):
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rated(meta):
+    return meta.selectExpr("imdb_id", "title", "release_date",
+                           "cast(revenue % 7 as decimal(18,6)) as vote_average", "vote_count",
+                           "revenue", "budget", "popularity", "overview")
+
+
 def test_credits_and_metadata(tables, small_tasks):
     g, meta = tables
     assert matches.role_edges(g).rdd.getNumPartitions() == PEOPLE * FILMS > small_tasks
@@ -56,6 +62,14 @@ def test_coactor_pairs(tables, monkeypatch, small_tasks):
     assert {r["count_movies"] for r in measures.collect()} == {FILMS}
 
 
+def test_second_coactor_pair(tables, monkeypatch, small_tasks):
+    g, meta = tables
+    monkeypatch.setattr(pairing, "TASK_ROWS", 60)
+    pair, = partnerships.coactor_partnership(g, rated(meta)).collect()
+    # All pairs are equal in count and rating, so their ids decide.
+    assert (pair["actor1_id"], pair["actor2_id"], pair["count_movies"]) == (0, 2, FILMS)
+
+
 def test_merged_credits(tables, monkeypatch, small_tasks):
     g, _ = tables
     monkeypatch.setattr(pairing, "TASK_ROWS", 10)
@@ -66,10 +80,7 @@ def test_merged_credits(tables, monkeypatch, small_tasks):
 
 def test_film_features_are_made_once(tables, capsys):
     g, meta = tables
-    rated = meta.selectExpr("imdb_id", "title", "release_date",
-                            "cast(revenue % 7 as decimal(18,6)) as vote_average", "vote_count",
-                            "revenue", "budget", "popularity", "overview")
-    scored = model.vote_from_cast_model(g, rated)
+    scored = model.vote_from_cast_model(g, rated(meta))
     assert scored.count() == FILMS
     capsys.readouterr()
     scored.explain()
