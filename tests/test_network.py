@@ -9,8 +9,8 @@ import pytest
 
 from reelgraph import jobs
 from reelgraph.operators import network as algorithms
-from reelgraph.operators.network import (group_pagerank, label_propagation, pagerank,
-                                         triangle_counts)
+from reelgraph.operators.network import (group_label_propagation, group_pagerank,
+                                         label_propagation, pagerank, triangle_counts)
 from reelgraph.plans import estimates, network
 from reelgraph.sources.tables import (CREDITS_SCHEMA, MOVIES_SCHEMA, PERSONS_SCHEMA,
                                       Graph, read_graph)
@@ -177,6 +177,25 @@ def test_labels_travel_until_they_settle(spark):
         assert got[i] == min(around, key=lambda label: (-around.count(label), label))
 
 
+@pytest.mark.parametrize("task_votes", [10 ** 6, 50])
+def test_labels_over_casts_equal_labels_over_pairs(spark, monkeypatch, task_votes):
+    monkeypatch.setattr(algorithms, "TASK_VOTES", task_votes)
+    members = [(a, f) for f in range(100, 130) for a in range(24) if (a * f + a // 6) % 5 == f % 3]
+    groups = collections.Counter(a for a, _ in members)
+    shared = collections.Counter((a, b) for a, f in members for b, g in members if f == g and a < b)
+    edges = [(a, b, n / math.sqrt(groups[a] * groups[b])) for (a, b), n in shared.items()]
+    nodes = spark.createDataFrame([(a,) for a in groups], "node_id bigint")
+    want = label_propagation(nodes, spark.createDataFrame(
+        edges, "node_a bigint, node_b bigint, weight double"))
+    got = group_label_propagation(spark.createDataFrame(members, "node_id bigint, group_id bigint"))
+    assert dict(map(tuple, got.collect())) == dict(map(tuple, want.collect()))
+
+
+def test_communities_need_no_pairs(spark, monkeypatch):
+    monkeypatch.delattr(network, "coactor_graph")
+    assert network.coactor_communities(_clique_graph(spark)).count() == 11
+
+
 def test_components_and_triangles_on_planted_groups(spark):
     g = _clique_graph(spark)
     comp = {r["node_id"]: (r["component"], r["size"])
