@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import Graph
-from .pairing import joined_in_blocks, spread
+from .pairing import joined_evenly, joined_in_blocks, spread
 
 ACTOR = ("Actor", "ACTS_IN")
 DIRECTOR = ("Director", "DIRECTED")
@@ -86,7 +86,7 @@ def collapsed_role_credits(g: Graph, role=ACTOR) -> DataFrame:
     label = role[0]
     edges = (role_edges(g, role).groupBy("movie_node", "person_node")
              .agg(F.count(F.lit(1)).alias("k")))
-    return (edges.join(labelled_persons(g, label), "person_node")
+    return (joined_evenly(edges, labelled_persons(g, label), "person_node", _edges(g, role).count())
             .join(film_nodes(g), "movie_node"))
 
 
@@ -130,7 +130,8 @@ def group_film_counts(g: Graph, role=ACTOR) -> tuple[DataFrame, DataFrame]:
     members, groups = person_groups(g, role[0])
     films = g.movies.select(F.col("node_id").alias("movie_node"))
     edges = _edges(g, role)
-    counts = (spread(edges.join(members, "person_node"), edges.count(), "movie_node")
+    n = edges.count()
+    counts = (spread(joined_evenly(edges, members, "person_node", n), n, "movie_node")
               .join(films, "movie_node")
               .groupBy("movie_node", "gid").agg(F.count(F.lit(1)).alias("k")))
     return counts, groups

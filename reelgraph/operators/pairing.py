@@ -35,6 +35,29 @@ def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     return rows.repartition(parts, *keys)
 
 
+def joined_evenly(many: DataFrame, few: DataFrame, key: str, count: int) -> DataFrame:
+    """``many.join(few, key)``, where a task sorts about ``TASK_ROWS`` rows of ``many``.
+
+    ``count`` is how many rows ``many`` has.  A key with more rows than a task should get is
+    cut, and its rows of ``few`` go to every piece.  While the session's number of shuffle
+    partitions is enough, this is the plain join.
+    """
+    parts = ceil(count / TASK_ROWS)
+    if parts <= int(many.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return many.join(few, key)
+    # At most count / TASK_ROWS keys.
+    frequent = F.broadcast(stored(
+        many.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / TASK_ROWS).cast("int").alias("_cut"))
+        .where("_cut > 1"), "frequent_keys"))
+    cut = F.coalesce("_cut", F.lit(1))
+    pieces = many.join(frequent, key, "left").select(
+        *many.columns, F.pmod(F.xxhash64(*many.columns), cut).cast("int").alias("_piece"))
+    copies = few.join(frequent, key, "left").select(
+        *few.columns, F.explode(F.sequence(F.lit(0), cut - 1)).alias("_piece"))
+    return (pieces.repartition(parts, key, "_piece")
+            .join(copies.repartition(parts, key, "_piece"), [key, "_piece"]).drop("_piece"))
+
+
 def _counted(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
 

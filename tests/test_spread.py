@@ -70,6 +70,32 @@ def test_second_coactor_pair(tables, monkeypatch, small_tasks):
     assert (pair["actor1_id"], pair["actor2_id"], pair["count_movies"]) == (0, 2, FILMS)
 
 
+def test_credits_of_a_frequent_person_go_to_many_tasks(spark, monkeypatch, small_tasks):
+    monkeypatch.setattr(pairing, "TASK_ROWS", 20)
+    # Made-up credits: person 0 has half of them, person 9 isn't known.
+    many = spark.createDataFrame([(0 if f % 2 else f % 10, f) for f in range(400)] + [(9, 1)],
+                                 "person_node bigint, movie_node bigint")
+    few = spark.createDataFrame([(i, f"P{i}") for i in range(9)], "person_node bigint, name string")
+    joined = pairing.joined_evenly(many, few, "person_node", 401)
+    parts = joined.rdd.glom().map(len).collect()
+    assert len(parts) == 21 > small_tasks and max(parts) < 120
+    want = many.join(few, "person_node")
+    assert joined.columns == want.columns
+    assert sorted(joined.collect()) == sorted(want.collect())
+
+
+def test_persons_join_credits_evenly(tables, monkeypatch, small_tasks):
+    g, _ = tables
+    monkeypatch.setattr(pairing, "TASK_ROWS", 30)
+    dealt = []
+    evenly = matches.joined_evenly
+    monkeypatch.setattr(matches, "joined_evenly",
+                        lambda *args: dealt.append(evenly(*args)) or dealt[-1])
+    counts, _ = matches.group_film_counts(g)
+    assert counts.count() == matches.distinct_actor_films(g).count() == PEOPLE * FILMS
+    assert [d.rdd.getNumPartitions() for d in dealt] == [PEOPLE * FILMS // 30] * 2
+
+
 def test_merged_credits(tables, monkeypatch, small_tasks):
     g, _ = tables
     monkeypatch.setattr(pairing, "TASK_ROWS", 10)
