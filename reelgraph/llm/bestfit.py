@@ -41,7 +41,7 @@ from ..settings import stored
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _letter_bytes() -> dict[str, int]:
+def letter_bytes() -> dict[str, int]:
     """The byte behind each letter of a byte-level vocabulary: visible characters stand
     for themselves, the other bytes, in order, for those from 256 on."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -60,7 +60,7 @@ class ByteTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        letters = _letter_bytes()
+        letters = letter_bytes()
         ranks = {bytes(map(letters.__getitem__, token)): i
                  for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()
                  if token not in special}

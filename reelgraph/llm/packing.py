@@ -17,76 +17,130 @@ import json
 import os
 from array import array
 from collections import Counter
-from functools import cache
+from collections.abc import Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from ..settings import stored
+from .bestfit import letter_bytes
 
-CACHED = 250_000
-CACHED_LENGTH = 40
-#: A step that only lower-cases ASCII, and what marks single bytes, ASCII as itself.
+#: So many bytes of text are tokenised together (or one text, if longer).
+TEXT_BYTES = 1 << 23
+#: So many different words are merged at once.
+WORDS = 1 << 15
+#: Steps that only lower-case ASCII and replace white space.
 LOWER_CASING = {"NFC", "Replace", "Lowercase"}
+#: Stands behind each word where words are tokenised together.
+BETWEEN = "\0"
 
 
-class WordCache(dict):
-    """Token ids (little-endian unsigned 32-bit) by word, worked out when first asked for.
+def fast_merges(tokenizer: Tokenizer) -> Encoding | None:
+    """The merges of ``tokenizer`` for the faster of the two libraries.
+
+    That library knows no ends of words, so each part of a text has a blank behind it that
+    stands for its end.  It merges in the order of token ids: None if the tokenizer
+    doesn't, or if it is of another kind.
+    """
+    model = json.loads(tokenizer.to_str())["model"]
+    end = model.get("end_of_word_suffix")
+    if model["type"] != "BPE" or not end or model["continuing_subword_prefix"]:
+        return None
+    vocabulary, letters = model["vocab"], letter_bytes()
+    single = [vocabulary.get(letter + e) for letter in letters for e in ("", end)]
+    order = [vocabulary["".join(pair)] for pair in model["merges"]]
+    if None in single or order != sorted(set(order)) or max(single) > min(order, default=1 << 32):
+        return None
+    ranks = {}
+    for token in (*(letter + e for letter in letters for e in ("", end)),
+                  *map("".join, model["merges"])):
+        body = token.removesuffix(end)
+        ranks[bytes(map(letters.__getitem__, body)) + b" " * (body != token)] = vocabulary[token]
+    return Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+
+class WordTokenizer:
+    """Token ids (little-endian unsigned 32-bit) of whole texts.
 
     The tokenizers meant here drop white space and never join what it separates, so
-    a text's ids are those of its words in turn.  A new word goes through the
-    tokenizer's own steps; the parts they split it into are remembered as well,
-    since most new words are known parts with other punctuation.  Frequent words come
-    early, so a full cache stays as it is.
+    a text's ids are those of its words in turn.  Each different word of many texts is
+    tokenised once.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts: dict[str, bytes] = {}
         config = json.loads(self.tokenizer.to_str())
         steps = {n["type"] for n in config["normalizer"]["normalizers"]}
         split, *marks = config["pre_tokenizer"]["pretokenizers"]
         plain = steps == LOWER_CASING and [m["type"] for m in marks] == ["ByteLevel"]
-        self.split = regex.compile(split["pattern"]["Regex"]).findall if plain else None
-
-    def _split(self, word: str) -> list[str]:
-        if self.split and word.isascii() and word.isprintable():
-            return self.split(word.lower())
-        normal = self.tokenizer.normalizer.normalize_str(word)
-        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
-    def _part(self, part: str) -> bytes:
-        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(part)]).tobytes()
-        if len(part) <= CACHED_LENGTH and len(self.parts) < CACHED:
-            self.parts[part] = ids
-        return ids
-
-    def __missing__(self, word: str) -> bytes:
-        known = self.parts
-        ids = b"".join([known[p] if p in known else self._part(p) for p in self._split(word)])
-        if len(word) <= CACHED_LENGTH and len(self) < CACHED:
-            self[word] = ids
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        for end in "\t\n\r":
-            text = text.replace(end, " ")
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        self.merges = fast_merges(self.tokenizer) if plain else None
+        if self.merges:
+            self.normalize = self.tokenizer.normalizer.normalize_str
+            self.find_parts = regex.compile(split["pattern"]["Regex"]).findall
+            self.split = self.tokenizer.pre_tokenizer[0].pre_tokenize_str
+            self.between = self.merges.encode_ordinary(BETWEEN + " ")[0]
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _parts(self, text: str) -> list[str]:
+        """The parts of a normal text within which tokens are merged."""
+        own = lambda t: [part for part, _ in self.split(t)]
+        # The two libraries may know different versions of Unicode.
+        kinds = " ".join(f"a{c}!{c}" for c in set(text))
+        return self.find_parts(text) if self.find_parts(kinds) == own(kinds) else own(text)
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """The ids of each of ``words``."""
+        if not self.merges:
+            return pa.array(map(self._encode, words.to_pylist()), pa.large_binary())
+        text = f" {BETWEEN} ".join([*words.to_pylist(), ""])
+        parts = self._parts(text.lower() if text.isascii() else self.normalize(text))
+        ids = np.array(self.merges.encode_ordinary(" ".join([*parts, ""])), "<u4")
+        ends = np.flatnonzero(ids == self.between)
+        offsets = 4 * np.append(0, ends - np.arange(len(ends)))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [
+            None, pa.py_buffer(offsets.astype("<i8")), pa.py_buffer(ids[ids != self.between])])
+
+    def _texts(self, texts: pa.Array) -> Iterator[bytes]:
+        whole = reduce(pc.or_, (pc.match_substring(texts, s) for s in (BETWEEN, *self.special)))
+        split = pc.ascii_split_whitespace(pc.if_else(whole, "", texts))
+        words = split.flatten().dictionary_encode()
+        # ASCII words need no thorough normalising.
+        ascii_ = pc.string_is_ascii(words.dictionary)
+        groups = [ascii_, pc.invert(ascii_)]
+        ids = pa.concat_arrays([self._words(different.slice(i, WORDS))
+                                for different in map(words.dictionary.filter, groups)
+                                for i in range(0, len(different) or 1, WORDS)])
+        place = np.argsort(np.concatenate([np.flatnonzero(g) for g in groups]))
+        ids = ids.take(pa.array(place[words.indices]))
+        ends = np.frombuffer(ids.buffers()[1], "<i8")[split.offsets]
+        data = memoryview(ids.buffers()[2] or b"")
+        for i, (start, end) in enumerate(zip(ends, ends[1:])):
+            yield self._encode(texts[i].as_py()) if whole[i].as_py() else bytes(data[start:end])
+
+    def ids(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; a null has none."""
+        texts = texts.fill_null("")
+        group = np.cumsum(pc.binary_length(texts), dtype="i8") // TEXT_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        for start, stop in zip(cuts, cuts[1:]):
+            yield from self._texts(texts.slice(start, stop - start))
 
 
 @cache
-def word_cache(path: str) -> WordCache:
-    """One cache for all tasks that a worker process runs."""
-    return WordCache(path)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a worker process runs."""
+    return WordTokenizer(path)
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -116,11 +170,12 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048,
     end = np.array([end_id], "<u4").tobytes()
 
     def rows(batches):
-        words, task, made = word_cache(tokenizer_path), TaskContext.get().partitionId(), Counter()
+        encode, made = word_tokenizer(tokenizer_path).ids, Counter()
+        task = TaskContext.get().partitionId()
         for batch in batches:
             out, size = [], 0
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = words.ids(text.as_py() or "") + end
+            for doc, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
+                ids += end
                 total, start = len(ids) // 4, 0
                 for length in piece_lengths(total, longest):
                     out.append((doc, start, length, ids[4 * start:4 * (start + length)], total,
